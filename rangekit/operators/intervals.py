@@ -175,7 +175,7 @@ def _bin_carry(summary: DataFrame, partition: Sequence[str], bin_col: str, value
 
 
 def range_runs(ranges: DataFrame, lo: str = "lo", hi: str = "hi",
-               merge_touching: bool = True) -> DataFrame:
+               merge_touching: bool = True, keys: Sequence[str] = ()) -> DataFrame:
     """Map each distinct ``lo`` of the well-formed ranges to the run it starts in.
 
     Runs are the maximal stretches covered by overlapping ranges (and, with
@@ -186,31 +186,32 @@ def range_runs(ranges: DataFrame, lo: str = "lo", hi: str = "hi",
     Only the largest ``hi`` per ``lo`` matters for the merge, so equal starts
     are combined first (map-side), which also defuses hot, repeated ranges.
     """
+    keys = list(keys)
     starts = (ranges.where(well_formed(lo, hi))
-              .groupBy(col(lo).alias("__lo")).agg(F.max(col(hi)).alias("__hi"))
+              .groupBy(*keys, col(lo).alias("__lo")).agg(F.max(col(hi)).alias("__hi"))
               .withColumn("__b", F.shiftright("__lo", ORDER_BIN_SHIFT)))
-    carry_hi = _bin_carry(starts.groupBy("__b").agg(F.max("__hi").alias("__bmax")),
-                          [], "__b", "__bmax", "__carry_hi")
-    s = starts.join(carry_hi, "__b")
-    w_before = Window.partitionBy("__b").orderBy("__lo").rowsBetween(Window.unboundedPreceding, -1)
+    carry_hi = _bin_carry(starts.groupBy(*keys, "__b").agg(F.max("__hi").alias("__bmax")),
+                          keys, "__b", "__bmax", "__carry_hi")
+    s = starts.join(carry_hi, [*keys, "__b"])
+    w_before = Window.partitionBy(*keys, "__b").orderBy("__lo").rowsBetween(Window.unboundedPreceding, -1)
     prev = F.greatest(F.max("__hi").over(w_before), F.col("__carry_hi"))
     adj = 1 if merge_touching else 0
     s = s.withColumn("__start", prev.isNull() | (F.col("__lo") > prev + F.lit(adj)))
-    w_upto = Window.partitionBy("__b").orderBy("__lo").rowsBetween(Window.unboundedPreceding, 0)
+    w_upto = Window.partitionBy(*keys, "__b").orderBy("__lo").rowsBetween(Window.unboundedPreceding, 0)
     start_lo = F.when(F.col("__start"), F.col("__lo"))
     s = s.withColumn("__run_in", F.max(start_lo).over(w_upto))
-    carry_start = _bin_carry(s.groupBy("__b").agg(F.max(start_lo).alias("__bs")),
-                             [], "__b", "__bs", "__carry_start")
-    s = s.join(carry_start, "__b")
-    return s.select(F.col("__lo").alias(lo), F.coalesce("__run_in", "__carry_start").alias("run_lo"),
+    carry_start = _bin_carry(s.groupBy(*keys, "__b").agg(F.max(start_lo).alias("__bs")),
+                             keys, "__b", "__bs", "__carry_start")
+    s = s.join(carry_start, [*keys, "__b"])
+    return s.select(*keys, F.col("__lo").alias(lo), F.coalesce("__run_in", "__carry_start").alias("run_lo"),
                     F.col("__hi").alias("max_hi"))
 
 
 def merge_ranges(ranges: DataFrame, lo: str = "lo", hi: str = "hi",
-                 merge_touching: bool = True) -> DataFrame:
-    """Maximal disjoint runs ``(run_lo, run_hi)`` covering the union of the ranges."""
-    return (range_runs(ranges, lo, hi, merge_touching)
-            .groupBy("run_lo").agg(F.max("max_hi").alias("run_hi")))
+                 merge_touching: bool = True, keys: Sequence[str] = ()) -> DataFrame:
+    """Maximal disjoint runs ``(run_lo, run_hi)`` covering the union of the ranges, per ``keys``."""
+    return (range_runs(ranges, lo, hi, merge_touching, keys)
+            .groupBy(*keys, "run_lo").agg(F.max("max_hi").alias("run_hi")))
 
 
 def range_gaps(ranges: DataFrame, universe_lo: int, universe_hi: int,

@@ -43,7 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     so a lost executor never loses a round.  The setting must name a folder
     every executor can reach; it is read from the session, never invented.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; iterative jobs need a shared "

@@ -13,10 +13,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="rangekit-tests", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rangekit-ckpt-"))
+    extra = {"spark.driver.memory": "4g"}
+    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
+        # Local runs have no cluster folder; checkpoints go to a fresh scratch folder.
+        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="rangekit-ckpt-")
+    session = build_session(master="local[4]", app_name="rangekit-tests", shuffle_partitions=4, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
