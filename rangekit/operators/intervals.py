@@ -6,7 +6,7 @@ by the exact test, so Catalyst can shuffle or broadcast it like any hash join.
 
 Binning is multi-resolution: a range is stored at the finest level where it
 spans fewer than ``MAX_BINS`` bins, so a range of ten cards and a range of ten
-billion both explode into a handful of rows.  A point is looked up once per
+billion both explode into a few dozen rows at most.  A point is looked up once per
 level that actually holds ranges (a broadcast semi-join against the at most
 ``len(LEVEL_SHIFTS)`` levels present), so each (point, range) pair is found
 exactly once and no ``distinct`` is needed.
@@ -26,10 +26,17 @@ from pyspark.sql import functions as F
 
 from ..functions.ranges import col, well_formed
 
-# Bin widths are 2**shift serials: 4 Ki, 256 Ki, 16 Mi, 1 Gi, 64 Gi.  The last
-# level is wider than the whole 10-digit serial space.
-LEVEL_SHIFTS = (12, 18, 24, 30, 36)
-MAX_BINS = 64
+# Bin widths are 2**shift serials, from 64 serials up to 16 Gi, sixteen times
+# wider per level; the last level is wider than the whole 10-digit serial
+# space.  Serials are dense and most ranges hold a few cards, so the finest
+# bins must be narrow, or a bin collects hundreds of ranges and the join does
+# quadratic work inside it.  A range sits at the first level where it spans
+# at most MAX_BINS bins.
+BASE_SHIFT = 6
+LEVEL_STEP = 4
+N_LEVELS = 8
+LEVEL_SHIFTS = tuple(BASE_SHIFT + LEVEL_STEP * k for k in range(N_LEVELS))
+MAX_BINS = 32
 # Width (as a shift) of the bins used to split whole-line orderings.
 ORDER_BIN_SHIFT = 12
 # Serials per chunk when expanding ranges into single serials.
@@ -37,19 +44,31 @@ EXPAND_CHUNK = 10_000
 
 
 def _level(lo: Column, hi: Column) -> Column:
-    expr = None
-    for k, s in enumerate(LEVEL_SHIFTS[:-1]):
-        cond = (F.shiftright(hi, s) - F.shiftright(lo, s)) < MAX_BINS
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-    return expr.otherwise(F.lit(len(LEVEL_SHIFTS) - 1))
+    """Finest level where the range spans at most ``MAX_BINS`` bins.
+
+    Coarser levels never need more bins, so the level is the number of finer
+    levels that need too many: a flat sum, which keeps generated code small.
+    """
+    too_many = [((F.shiftright(hi, s) - F.shiftright(lo, s)) >= MAX_BINS).cast("int")
+                for s in LEVEL_SHIFTS[:-1]]
+    total = too_many[0]
+    for t in too_many[1:]:
+        total = total + t
+    return total
+
+
+def _shift(level: Column) -> Column:
+    return F.lit(BASE_SHIFT) + F.lit(LEVEL_STEP) * level
 
 
 def _bins(lo: Column, hi: Column, level: Column) -> Column:
-    expr = None
-    for k, s in enumerate(LEVEL_SHIFTS):
-        seq = F.sequence(F.shiftright(lo, s), F.shiftright(hi, s))
-        expr = F.when(level == k, seq) if expr is None else expr.when(level == k, seq)
-    return expr
+    shift = _shift(level)
+    return F.sequence(_shr(lo, shift), _shr(hi, shift))
+
+
+def _shr(c: Column, shift: Column) -> Column:
+    """Arithmetic right shift by a column amount (floor division by 2**shift)."""
+    return F.call_function("shiftright", c, shift)
 
 
 def _range_bins(ranges: DataFrame, lo: str, hi: str, outer: bool = False) -> DataFrame:
@@ -124,22 +143,44 @@ def per_range_aggregate(points: DataFrame, ranges: DataFrame, keys: Sequence[str
     return stats.drop("__mult")
 
 
+def _overlap_keys(lo: Column, hi: Column, point_role: int) -> Column:
+    """Join keys of one side of an overlap join, as an array of ``(role, lvl, bin)``.
+
+    A side plays two roles: its ``lo`` is a point looked up at every level
+    (role ``point_role``), and the range itself sits in its own bins (the
+    other role).
+    """
+    lvl = _level(lo, hi)
+    points = [F.struct(F.lit(point_role).alias("role"), F.lit(k).alias("lvl"), F.shiftright(lo, s).alias("bin"))
+              for k, s in enumerate(LEVEL_SHIFTS)]
+    bins = F.transform(_bins(lo, hi, lvl), lambda b: F.struct(F.lit(1 - point_role).alias("role"),
+                                                              lvl.alias("lvl"), b.alias("bin")))
+    return F.concat(F.array(*points), bins)
+
+
 def range_overlap_join(left: DataFrame, right: DataFrame, left_lo: str, left_hi: str,
                        right_lo: str, right_hi: str) -> DataFrame:
     """Pairs of well-formed ranges that share at least one serial.
 
     Two closed ranges overlap exactly when one's ``lo`` lies in the other, and
-    both hold at once only when the ``lo`` are equal.  So the join is two
-    point-in-range joins: left ``lo`` inside right, and right ``lo`` strictly
-    after left ``lo`` inside left.  Each overlapping pair comes out once.
-    Column names of the two sides must differ.
+    both hold at once only when the ``lo`` are equal.  So a pair is found
+    either as "left ``lo`` inside right" (role 0) or as "right ``lo`` inside
+    left, right ``lo`` after left ``lo``" (role 1).  Both roles run in one
+    equi-join on ``(role, level, bin)``, each input is read once, and each
+    overlapping pair comes out exactly once.  Column names of the two sides
+    must differ.
     """
-    lw = left.where(well_formed(left_lo, left_hi))
-    rw = right.where(well_formed(right_lo, right_hi))
-    a = point_in_range_join(lw.withColumn("__p", col(left_lo)), rw, "__p", right_lo, right_hi)
-    b = (point_in_range_join(rw.withColumn("__p", col(right_lo)), lw, "__p", left_lo, left_hi)
-         .where(col(right_lo) != col(left_lo)))
-    return a.drop("__p").unionByName(b.drop("__p"))
+    lw = (left.where(well_formed(left_lo, left_hi))
+          .withColumn("__lk", F.explode(_overlap_keys(col(left_lo), col(left_hi), 0))))
+    rw = (right.where(well_formed(right_lo, right_hi))
+          .withColumn("__rk", F.explode(_overlap_keys(col(right_lo), col(right_hi), 1))))
+    role = F.col("__lk.role")
+    cond = ((role == F.col("__rk.role")) & (F.col("__lk.lvl") == F.col("__rk.lvl"))
+            & (F.col("__lk.bin") == F.col("__rk.bin"))
+            & (((role == 0) & col(left_lo).between(col(right_lo), col(right_hi)))
+               | ((role == 1) & col(right_lo).between(col(left_lo), col(left_hi))
+                  & (col(right_lo) != col(left_lo)))))
+    return lw.join(rw, cond, "inner").drop("__lk", "__rk")
 
 
 def range_containment_join(outer: DataFrame, inner: DataFrame, outer_lo: str, outer_hi: str,

@@ -15,6 +15,7 @@ from .cards import card_face_value, resolve_cards
 from .conflicts import sequential_admission
 from .intervals import expand_ranges, range_overlap_join
 from .parsing import parse_range_lists
+from ..session import cut_lineage
 
 HISTORY_COLUMNS = ("history_id", "request_id", "user_id", "ts", "bank_id", "bank_account",
                    "person_account", "status", "payment_type")
@@ -218,7 +219,9 @@ def create_requests(submissions: DataFrame, requests: DataFrame, request_ranges:
     token by token against the live ranges plus the ranges accepted earlier.
     """
     subs = submissions
-    parsed = parse_range_lists(subs, keep=("submission_id", "seq"))
+    # The parsed tokens feed every rule and the admission rounds; materialise
+    # them once in the shared checkpoint folder.
+    parsed = cut_lineage(parse_range_lists(subs, keep=("submission_id", "seq")))
     tokens = parsed.where(F.col("code") != K.PARSE_NO_TOKEN)
     ok_tokens = tokens.where(F.col("code") == K.PARSE_OK)
     # Own overlaps between distinct tokens of one submission.
@@ -249,6 +252,8 @@ def create_requests(submissions: DataFrame, requests: DataFrame, request_ranges:
                  & ~((F.col("payment_type") == K.PAY_BANK) & (acct != K.BANK_ACCOUNT_LENGTH))
                  & ~((F.col("payment_type") == K.PAY_BANK) & (F.col("bank_id") == 0))
                  & F.col("__unpriced").isNull())
+    base = cut_lineage(base.withColumn("__static_ok", static_ok))
+    static_ok = F.col("__static_ok")
     live = (request_ranges.join(requests.where(F.col("status") != K.REQ_CANCELLED).select("request_id"),
                                 "request_id", "left_semi").select("request_id", "lo", "hi"))
     candidates = base.where(static_ok).select("submission_id", "seq")
