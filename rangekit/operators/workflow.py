@@ -121,7 +121,8 @@ def upsert_card_ledger(updates: DataFrame) -> DataFrame:
     code = F.when(F.col("request_id") == F.col("__owner"), F.lit(0)).otherwise(F.lit(K.LEDGER_HELD_ELSEWHERE))
     return (per_key.join(owner, "card_id")
             .select("request_id", "card_id", F.col("__u.serial").alias("serial"), F.col("__u.status").alias("status"),
-                    F.col("__u.status").isin(K.CARD_ARCHIVED, K.CARD_DEFECTIVE).alias("committed"),
+                    F.coalesce(F.col("__u.status").isin(K.CARD_ARCHIVED, K.CARD_DEFECTIVE), F.lit(False))
+                    .alias("committed"),
                     code.cast("int").alias("code")))
 
 
