@@ -43,32 +43,37 @@ ORDER_BIN_SHIFT = 12
 EXPAND_CHUNK = 10_000
 
 
-def _level(lo: Column, hi: Column) -> Column:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _level_sql(lo: str, hi: str) -> str:
     """Finest level where the range spans at most ``MAX_BINS`` bins.
 
     Coarser levels never need more bins, so the level is the number of finer
     levels that need too many: a flat sum, which keeps generated code small.
+    Built as SQL text so the expression costs one call to construct.
     """
-    too_many = [((F.shiftright(hi, s) - F.shiftright(lo, s)) >= MAX_BINS).cast("int")
-                for s in LEVEL_SHIFTS[:-1]]
-    total = too_many[0]
-    for t in too_many[1:]:
-        total = total + t
-    return total
+    lo, hi = _q(lo), _q(hi)
+    terms = [f"CAST(shiftright({hi}, {s}) - shiftright({lo}, {s}) >= {MAX_BINS} AS INT)" for s in LEVEL_SHIFTS[:-1]]
+    return "(" + " + ".join(terms) + ")"
 
 
-def _shift(level: Column) -> Column:
-    return F.lit(BASE_SHIFT) + F.lit(LEVEL_STEP) * level
+def _bins_sql(lo: str, hi: str, level: str) -> str:
+    shift = f"({BASE_SHIFT} + {LEVEL_STEP} * {level})"
+    return f"sequence(shiftright({_q(lo)}, {shift}), shiftright({_q(hi)}, {shift}))"
 
 
-def _bins(lo: Column, hi: Column, level: Column) -> Column:
-    shift = _shift(level)
-    return F.sequence(_shr(lo, shift), _shr(hi, shift))
+def _keyed_bins(lo: str, hi: str) -> Column:
+    """Array of ``(l, b)``: the range's level and each bin it covers there."""
+    lvl = _level_sql(lo, hi)
+    return F.expr(f"transform({_bins_sql(lo, hi, lvl)}, b -> named_struct('l', {lvl}, 'b', b))")
 
 
-def _shr(c: Column, shift: Column) -> Column:
-    """Arithmetic right shift by a column amount (floor division by 2**shift)."""
-    return F.call_function("shiftright", c, shift)
+def _point_keys_sql(point: str, role: int | None = None) -> str:
+    role_part = "" if role is None else f"'role', {role}, "
+    return ", ".join(f"named_struct({role_part}'l', {k}, 'b', shiftright({_q(point)}, {s}))"
+                     for k, s in enumerate(LEVEL_SHIFTS))
 
 
 def _range_bins(ranges: DataFrame, lo: str, hi: str, outer: bool = False) -> DataFrame:
@@ -78,28 +83,22 @@ def _range_bins(ranges: DataFrame, lo: str, hi: str, outer: bool = False) -> Dat
     bin, which matches nothing; otherwise such ranges are dropped.
     """
     wf = well_formed(lo, hi)
-    lvl = F.when(wf, _level(col(lo), col(hi)))
     if outer:
-        return (ranges.withColumn("__lvl", lvl)
-                .withColumn("__bin", F.explode_outer(F.when(wf, _bins(col(lo), col(hi), F.col("__lvl"))))))
-    return (ranges.where(wf).withColumn("__lvl", lvl)
-            .withColumn("__bin", F.explode(_bins(col(lo), col(hi), F.col("__lvl")))))
+        keyed = ranges.select("*", F.explode_outer(F.when(wf, _keyed_bins(lo, hi))).alias("__k"))
+    else:
+        keyed = ranges.where(wf).select("*", F.explode(_keyed_bins(lo, hi)).alias("__k"))
+    return keyed.select(*ranges.columns, F.col("__k.l").alias("__lvl"), F.col("__k.b").alias("__bin"))
 
 
 def _point_bins(points: DataFrame, point: str, levels: DataFrame) -> DataFrame:
     """Points with one row per level present on the range side.
 
-    ``levels`` has at most ``len(LEVEL_SHIFTS)`` rows, so broadcasting it is
-    bounded; the semi-join runs map-side, before the join's shuffle.
+    ``levels`` has at most ``N_LEVELS`` rows, so broadcasting it is bounded;
+    the semi-join runs map-side, before the join's shuffle.
     """
-    per_level = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("__plvl"), F.shiftright(col(point), s).alias("__pbin"))
-        for k, s in enumerate(LEVEL_SHIFTS)]))
-    exploded = (points.where(col(point).isNotNull())
-                .withColumn("__pb", per_level)
-                .withColumn("__plvl", F.col("__pb.__plvl"))
-                .withColumn("__pbin", F.col("__pb.__pbin"))
-                .drop("__pb"))
+    per_level = F.explode(F.expr(f"array({_point_keys_sql(point)})")).alias("__pb")
+    exploded = (points.where(col(point).isNotNull()).select("*", per_level)
+                .select(*points.columns, F.col("__pb.l").alias("__plvl"), F.col("__pb.b").alias("__pbin")))
     present = F.broadcast(levels.select(F.col("__lvl").alias("__plvl")).where(F.col("__plvl").isNotNull()).distinct())
     return exploded.join(present, "__plvl", "left_semi")
 
@@ -137,25 +136,23 @@ def per_range_aggregate(points: DataFrame, ranges: DataFrame, keys: Sequence[str
     cond = ((F.col("__plvl") == F.col("__lvl")) & (F.col("__pbin") == F.col("__bin"))
             & col(point).between(col(lo), col(hi)))
     stats = r.join(p, cond, "left").groupBy(*keys, "__mult").agg(*aggs)
+    out_cols = [c for c in stats.columns if c != "__mult"]
     if keep_repeats:
-        stats = stats.withColumn("__rep", F.explode(F.array_repeat(F.lit(True), F.col("__mult").cast("int"))))
-        stats = stats.drop("__rep")
-    return stats.drop("__mult")
+        stats = stats.select("*", F.explode(F.array_repeat(F.lit(True), F.col("__mult").cast("int"))).alias("__rep"))
+    return stats.select(*out_cols)
 
 
-def _overlap_keys(lo: Column, hi: Column, point_role: int) -> Column:
-    """Join keys of one side of an overlap join, as an array of ``(role, lvl, bin)``.
+def _overlap_keys(lo: str, hi: str, point_role: int) -> Column:
+    """Join keys of one side of an overlap join, as an array of ``(role, l, b)``.
 
     A side plays two roles: its ``lo`` is a point looked up at every level
     (role ``point_role``), and the range itself sits in its own bins (the
     other role).
     """
-    lvl = _level(lo, hi)
-    points = [F.struct(F.lit(point_role).alias("role"), F.lit(k).alias("lvl"), F.shiftright(lo, s).alias("bin"))
-              for k, s in enumerate(LEVEL_SHIFTS)]
-    bins = F.transform(_bins(lo, hi, lvl), lambda b: F.struct(F.lit(1 - point_role).alias("role"),
-                                                              lvl.alias("lvl"), b.alias("bin")))
-    return F.concat(F.array(*points), bins)
+    lvl = _level_sql(lo, hi)
+    bins = (f"transform({_bins_sql(lo, hi, lvl)}, "
+            f"b -> named_struct('role', {1 - point_role}, 'l', {lvl}, 'b', b))")
+    return F.expr(f"concat(array({_point_keys_sql(lo, point_role)}), {bins})")
 
 
 def range_overlap_join(left: DataFrame, right: DataFrame, left_lo: str, left_hi: str,
@@ -170,13 +167,13 @@ def range_overlap_join(left: DataFrame, right: DataFrame, left_lo: str, left_hi:
     overlapping pair comes out exactly once.  Column names of the two sides
     must differ.
     """
-    lw = (left.where(well_formed(left_lo, left_hi))
-          .withColumn("__lk", F.explode(_overlap_keys(col(left_lo), col(left_hi), 0))))
-    rw = (right.where(well_formed(right_lo, right_hi))
-          .withColumn("__rk", F.explode(_overlap_keys(col(right_lo), col(right_hi), 1))))
+    lw = left.where(well_formed(left_lo, left_hi)).select(
+        "*", F.explode(_overlap_keys(left_lo, left_hi, 0)).alias("__lk"))
+    rw = right.where(well_formed(right_lo, right_hi)).select(
+        "*", F.explode(_overlap_keys(right_lo, right_hi, 1)).alias("__rk"))
     role = F.col("__lk.role")
-    cond = ((role == F.col("__rk.role")) & (F.col("__lk.lvl") == F.col("__rk.lvl"))
-            & (F.col("__lk.bin") == F.col("__rk.bin"))
+    cond = ((role == F.col("__rk.role")) & (F.col("__lk.l") == F.col("__rk.l"))
+            & (F.col("__lk.b") == F.col("__rk.b"))
             & (((role == 0) & col(left_lo).between(col(right_lo), col(right_hi)))
                | ((role == 1) & col(right_lo).between(col(left_lo), col(left_hi))
                   & (col(right_lo) != col(left_lo)))))
