@@ -23,7 +23,9 @@ from ..operators import parsing as ps
 from ..operators import reports as rp
 from ..operators import warehouse as wh
 from ..operators import workflow as wf
+from ..session import scratch_path
 from ..sources.tables import Tables
+from ..streaming import jobs as st
 
 AS_OF = datetime(2024, 2, 1)
 DEFECT_SINCE = datetime(2018, 7, 5)
@@ -509,3 +511,52 @@ def plan_card_activations(spark, base_dir) -> DataFrame:
     queue = t.activation_cards
     return act.plan_card_activations(commands, t.requests, t.request_ranges, t.cards, t.activations,
                                      queue).verdicts
+
+
+# ---- streams ------------------------------------------------------------------
+# Each stream reads its table's file from the folder as a landing location,
+# runs to the end of the available input (available-now trigger) with its
+# checkpoint and outputs in a fresh folder under the shared checkpoint folder,
+# and returns the resulting view.
+
+def _table_stream(spark, base_dir, name):
+    return st.stream_table(spark, base_dir, name, file_glob=f"{name}.parquet")
+
+
+def activation_results_stream(spark, base_dir) -> DataFrame:
+    """Activation progress kept current from the streamed activation results."""
+    t = _t(spark, base_dir)
+    root = scratch_path(spark, "activation-results-stream")
+    st.run_to_end(st.run_activation_results_stream(
+        _table_stream(spark, base_dir, "activation_results"), t.activation_cards, t.activations,
+        t.request_ranges, root, root + "/_checkpoint"))
+    return st.activation_progress_view(spark, t.activation_cards, t.activations, t.request_ranges, root)
+
+
+def activation_monitor_stream(spark, base_dir) -> DataFrame:
+    """Activation watch view kept current from the streamed activation results."""
+    t = _t(spark, base_dir)
+    root = scratch_path(spark, "activation-monitor-stream")
+    st.run_to_end(st.run_activation_results_stream(
+        _table_stream(spark, base_dir, "activation_results"), t.activation_cards, t.activations,
+        t.request_ranges, root, root + "/_checkpoint"))
+    return st.activation_monitor_view(spark, t.activation_cards, t.activations, root)
+
+
+def request_history_stream(spark, base_dir) -> DataFrame:
+    """First and last state per request from the streamed history."""
+    root = scratch_path(spark, "request-history-stream")
+    st.run_to_end(st.run_request_history_stream(_table_stream(spark, base_dir, "request_history"), root,
+                                                root + "/_checkpoint"))
+    return st.request_history_view(spark, root)
+
+
+def range_check_stream(spark, base_dir) -> DataFrame:
+    """Range-check verdicts of the streamed submissions."""
+    t = _t(spark, base_dir)
+    root = scratch_path(spark, "range-check-stream")
+    defects, live = _check_inputs(t)
+    st.run_to_end(st.run_range_check_stream(
+        _table_stream(spark, base_dir, "range_submissions"), t.cards, t.fraud_cards, defects, t.batches, live,
+        t.warehouse_ranges, root, root + "/_checkpoint"))
+    return st.range_check_view(spark, root)

@@ -693,6 +693,36 @@ SELECT d.activation_id, d.request_id, d.code,
 FROM dec d"""
 
 
+# Streams: the final view equals the batch computation on the whole input --------
+
+_UPDATED_QUEUE = _with(_LATEST, """
+queue AS (
+  SELECT a.card_id, a.activation_id, a.serial,
+         CASE WHEN l.card_id IS NULL THEN a.result_code ELSE l.code END AS result_code,
+         CASE WHEN l.card_id IS NULL THEN a.result_message ELSE l.msg END AS result_message
+  FROM activation_cards a LEFT JOIN latest l USING (card_id))
+""")
+
+ACTIVATION_RESULTS_STREAM_SQL = _UPDATED_QUEUE + """,
+act AS (SELECT a.request_id, count(*) AS activated FROM queue c JOIN activations a USING (activation_id)
+        WHERE c.result_code = '0' GROUP BY 1),
+tot AS (SELECT request_id, sum(hi - lo + 1) AS total FROM request_ranges GROUP BY 1)
+SELECT request_id, activated, total, activated = total AS complete FROM act JOIN tot USING (request_id)"""
+
+ACTIVATION_MONITOR_STREAM_SQL = _UPDATED_QUEUE + """
+SELECT a.request_id, a.phone, c.result_code, c.result_message, count(*) AS n_cards, min(a.start_ts) AS first_start_ts
+FROM queue c JOIN activations a USING (activation_id)
+GROUP BY a.request_id, a.phone, c.result_code, c.result_message"""
+
+REQUEST_HISTORY_STREAM_SQL = """
+SELECT request_id, min(history_id) AS first_history_id, arg_min(status, history_id) AS first_status,
+       arg_min(ts, history_id) AS first_ts, max(history_id) AS last_history_id,
+       arg_max(status, history_id) AS last_status, arg_max(ts, history_id) AS last_ts
+FROM request_history GROUP BY request_id"""
+
+RANGE_CHECK_STREAM_SQL = CHECK_RANGES_SQL
+
+
 def oracle_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job with an exactly stated result."""
     out = {}
