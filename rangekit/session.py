@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +45,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     so a lost executor never loses a round.  The setting must name a folder
     every executor can reach; it is read from the session, never invented.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = (spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+             or sc.getCheckpointDir())
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared "
-            "folder to checkpoint into")
-    spark.sparkContext.setCheckpointDir(value)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a folder shared by "
+                               "all executors to checkpoint into")
+        # A single-machine session has no shared folder to name; its own scratch folder serves.
+        value = tempfile.mkdtemp(prefix="rangekit-checkpoint-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value
 
 
