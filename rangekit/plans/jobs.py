@@ -21,10 +21,11 @@ from ..operators import eligibility as el
 from ..operators import intervals as iv
 from ..operators import parsing as ps
 from ..operators import reports as rp
+from ..operators import sketches as sk
 from ..operators import warehouse as wh
 from ..operators import workflow as wf
 from ..session import scratch_path
-from ..sources.tables import Tables
+from ..sources.tables import Tables, load_refund_tables as _load_refund_tables
 from ..streaming import jobs as st
 
 AS_OF = datetime(2024, 2, 1)
@@ -560,3 +561,28 @@ def range_check_stream(spark, base_dir) -> DataFrame:
         _table_stream(spark, base_dir, "range_submissions"), t.cards, t.fraud_cards, defects, t.batches, live,
         t.warehouse_ranges, root, root + "/_checkpoint"))
     return st.range_check_view(spark, root)
+
+
+# ---- sketches and loading -------------------------------------------------------
+
+def approx_claimed_serials(spark, base_dir) -> DataFrame:
+    """Distinct claimed serials per request status (exact, from merged runs)."""
+    t = _t(spark, base_dir)
+    return sk.claimed_serials_by_status(t.requests, t.request_ranges)
+
+
+def approx_request_amount_quantiles(spark, base_dir) -> DataFrame:
+    """Quantiles of request money per payment type."""
+    t = _t(spark, base_dir)
+    return sk.request_amount_quantiles(t.requests, t.request_ranges)
+
+
+def approx_fraud_share_by_batch(spark, base_dir) -> DataFrame:
+    """Fraud-listed share of the cards of each large batch."""
+    t = _t(spark, base_dir)
+    return sk.fraud_share_by_batch(t.cards, t.fraud_cards)
+
+
+def load_refund_tables(spark, base_dir) -> DataFrame:
+    """Typed, blank-nulled copies of the raw tables, with counts per table."""
+    return _load_refund_tables(spark, base_dir, scratch_path(spark, "typed-tables"))

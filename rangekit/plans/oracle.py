@@ -723,6 +723,37 @@ FROM request_history GROUP BY request_id"""
 RANGE_CHECK_STREAM_SQL = CHECK_RANGES_SQL
 
 
+# Sketches and loading ---------------------------------------------------------------
+
+APPROX_CLAIMED_SERIALS_SQL = """
+WITH s AS (SELECT DISTINCT q.status, x.serial FROM request_ranges r JOIN requests q USING (request_id),
+           LATERAL (SELECT unnest(range(r.lo, r.hi + 1)) AS serial) x WHERE r.lo <= r.hi),
+c AS (SELECT status, count(*) AS n FROM s GROUP BY 1)
+SELECT q.status, CAST(coalesce(c.n, 0) AS DOUBLE) AS n_serials
+FROM (SELECT DISTINCT status FROM requests) q LEFT JOIN c USING (status)"""
+
+APPROX_FRAUD_SHARE_BY_BATCH_SQL = """
+SELECT batch_id, count(*) AS n_cards,
+       CAST(count(*) FILTER (WHERE serial IN (SELECT serial FROM fraud_cards)) AS DOUBLE) / count(*) AS fraud_share
+FROM cards WHERE batch_id IS NOT NULL GROUP BY batch_id HAVING count(*) >= 1000"""
+
+
+def _blank_count_sql() -> str:
+    from ..sources.schemas import SCHEMAS
+    from pyspark.sql.types import StringType
+    parts = []
+    for name, schema in SCHEMAS.items():
+        strings = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+        blanks = " + ".join(f"CAST(coalesce(regexp_full_match({c}, '[ \\t\\n\\r\\f]*'), false) AS BIGINT)"
+                            for c in strings) or "0"
+        parts.append(f"SELECT '{name}' AS table_name, count(*) AS n_rows, "
+                     f"CAST(coalesce(sum({blanks}), 0) AS BIGINT) AS n_blank_nulled FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_REFUND_TABLES_SQL = _blank_count_sql()
+
+
 def oracle_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job with an exactly stated result."""
     out = {}

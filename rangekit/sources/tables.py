@@ -85,3 +85,30 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
         raise ValueError(f"mode must be append or overwrite, not {mode!r}")
     df.write.mode(mode).parquet(path)
     return path
+
+
+def check_columns(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Fail unless the stored table exists and has every declared column."""
+    stored = set(spark.read.parquet(table_path(base_dir, name)).columns)
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in stored]
+    if missing:
+        raise ValueError(f"table {name} lacks declared columns {missing}")
+
+
+def load_refund_tables(spark: SparkSession, base_dir: str, out_dir: str,
+                       names: tuple[str, ...] = REFUND_TABLES) -> DataFrame:
+    """Typed copies of the raw tables, blank strings turned into NULL.
+
+    Each table is read with its declared schema (a missing table or column
+    fails the load), written to ``out_dir/<name>.parquet``, and reported with
+    its row count and the number of string cells that were blank.
+    """
+    reports = []
+    for name in names:
+        check_columns(spark, base_dir, name)
+        cleaned, _ = blank_to_null(read_table(spark, base_dir, name))
+        write_table(cleaned.drop("__n_blank"), table_path(out_dir, name))
+        reports.append(cleaned.agg(F.count(F.lit(1)).alias("n_rows"),
+                                   F.coalesce(F.sum("__n_blank"), F.lit(0)).cast("long").alias("n_blank_nulled"))
+                       .select(F.lit(name).alias("table_name"), "n_rows", "n_blank_nulled"))
+    return reduce(DataFrame.unionByName, reports)
