@@ -586,3 +586,29 @@ def approx_fraud_share_by_batch(spark, base_dir) -> DataFrame:
 def load_refund_tables(spark, base_dir) -> DataFrame:
     """Typed, blank-nulled copies of the raw tables, with counts per table."""
     return _load_refund_tables(spark, base_dir, scratch_path(spark, "typed-tables"))
+
+
+# ---- models ------------------------------------------------------------------------
+
+def activation_failure_model(spark, base_dir) -> DataFrame:
+    """Failure probability of every pending queue row, learned from answered rows."""
+    from ..operators import models
+    t = _t(spark, base_dir)
+    return models.activation_failure_model(t.activation_cards, t.activations, t.cards, t.batches).scores
+
+
+def request_cancellation_model(spark, base_dir) -> DataFrame:
+    """Cancellation probability of every open request, learned from finished ones."""
+    from ..operators import models
+    t = _t(spark, base_dir)
+    return models.request_cancellation_model(t.requests, t.request_history, t.request_ranges,
+                                             t.fraud_cards, t.cards).scores
+
+
+def fraud_range_scoring(spark, base_dir) -> DataFrame:
+    """Fraud risk of every submitted range, from a card model trained on the fraud list."""
+    from ..operators import models
+    t = _t(spark, base_dir)
+    cands = parsed_submissions(t).where(F.col("code") == 0).select("submission_id", "pos", "lo", "hi")
+    return models.fraud_range_scoring(cands, t.cards, t.fraud_cards, t.batches).scores.select(
+        "submission_id", "pos", "lo", "hi", "n_cards", "expected_fraud", "fraud_score", "max_card_score")
