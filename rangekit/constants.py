@@ -138,3 +138,19 @@ RECONCILE_MISMATCH = 82002
 STAGE_UNKNOWN_SESSION = 81002
 STAGE_STALE_LOGON = 81003
 SESSION_UNUSABLE = -98003
+
+# Request status names and codes, in status order.
+REQUEST_STATUS_NAMES = (
+    (0, "unknown", "UNKNOWN"),
+    (100, "accepted", "ACCEPTED"),
+    (150, "approved", "APPROVED"),
+    (200, "in progress", "IN_PROGRESS"),
+    (300, "committed", "COMMITTED"),
+    (350, "paused", "PAUSED"),
+    (400, "cancelled", "CANCELED"),
+    (500, "activating", "ACTIVATING"),
+    (600, "activated", "ACTIVATED"),
+)
+
+# Payment type names.
+PAYMENT_TYPE_NAMES = ((1, "bank transfer"), (2, "cash"), (3, "other"))
