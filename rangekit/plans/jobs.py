@@ -480,6 +480,12 @@ def activation_monitor(spark, base_dir) -> DataFrame:
     return act.activation_monitor(t.activations, t.activation_cards)
 
 
+def batch_activation_outcomes(spark, base_dir) -> DataFrame:
+    """Activation successes, failures and pending cards per issue batch."""
+    t = _t(spark, base_dir)
+    return act.batch_activation_outcomes(t.activation_cards, t.cards, t.batches)
+
+
 def activation_outcomes_daily(spark, base_dir) -> DataFrame:
     """Activation outcomes per start day."""
     t = _t(spark, base_dir)

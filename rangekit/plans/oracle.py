@@ -622,6 +622,17 @@ SELECT CAST(a.start_ts AS DATE) AS start_date, count(*) FILTER (WHERE c.result_c
        count(*) FILTER (WHERE c.result_code IS NULL) AS n_pending
 FROM activation_cards c JOIN activations a USING (activation_id) GROUP BY 1"""
 
+BATCH_ACTIVATION_OUTCOMES_SQL = """
+WITH b AS (SELECT serial, CASE WHEN count(*) = 1 THEN min(batch_id) END AS batch_id FROM cards GROUP BY serial),
+p AS (SELECT b.batch_id, count(*) FILTER (WHERE c.result_code = '0') AS n_success,
+             count(*) FILTER (WHERE c.result_code IS NOT NULL AND c.result_code <> '0') AS n_failed,
+             count(*) FILTER (WHERE c.result_code IS NULL) AS n_pending
+      FROM activation_cards c LEFT JOIN b USING (serial) GROUP BY b.batch_id)
+SELECT p.batch_id, x.price, p.n_success, p.n_failed, p.n_pending,
+       CASE WHEN p.n_success + p.n_failed > 0 THEN CAST(p.n_success AS DOUBLE) / (p.n_success + p.n_failed) END
+         AS success_share
+FROM p LEFT JOIN batches x ON x.batch_id = p.batch_id"""
+
 _READY = ("c.result_code IS NULL AND c.result_message IS NULL AND "
           "(c.leased_ts IS NULL OR c.leased_ts < TIMESTAMP '2024-02-01 00:00:00' - INTERVAL 30 SECOND)")
 
