@@ -56,17 +56,11 @@ def normalize_ranges(spark, base_dir) -> DataFrame:
     return ps.normalize_ranges(cands).select("submission_id", "pos", "lo", "hi", "size", "label", "code")
 
 
-def _check_inputs(t: Tables):
-    defects = cd.refundable_defects(t.cards, t.card_history, t.fraud_cards)
-    live = cf.active_ranges(t.request_ranges, t.requests)
-    return defects, live
-
-
 def check_ranges_full(t: Tables) -> DataFrame:
     """Verdict of every submitted range with all diagnostic columns."""
     cands = ps.submission_candidates(parsed_submissions(t))
-    defects, live = _check_inputs(t)
-    return el.check_ranges(cands, t.cards, t.fraud_cards, defects, t.batches, live, t.warehouse_ranges)
+    live = cf.active_ranges(t.request_ranges, t.requests)
+    return el.check_ranges(cands, t.cards, t.fraud_cards, t.card_history, t.batches, live, t.warehouse_ranges)
 
 
 CHECK_COLUMNS = ("submission_id", "pos", "lo", "hi", "size", "code", "action", "n_cards", "amount")
@@ -138,8 +132,7 @@ def range_warehouse_flags(spark, base_dir) -> DataFrame:
 def range_status_mix(spark, base_dir) -> DataFrame:
     """Sold / fraud / refundable defective mix of every request range."""
     t = _t(spark, base_dir)
-    defects = cd.refundable_defects(t.cards, t.card_history, t.fraud_cards)
-    return el.range_status_mix(t.request_ranges, t.cards, t.fraud_cards, defects).select(
+    return el.range_status_mix(t.request_ranges, t.cards, t.fraud_cards, t.card_history).select(
         "request_id", "lo", "hi", "n_sold", "n_fraud", "n_defective", "mix")
 
 
@@ -562,9 +555,9 @@ def range_check_stream(spark, base_dir) -> DataFrame:
     """Range-check verdicts of the streamed submissions."""
     t = _t(spark, base_dir)
     root = scratch_path(spark, "range-check-stream")
-    defects, live = _check_inputs(t)
+    live = cf.active_ranges(t.request_ranges, t.requests)
     st.run_to_end(st.run_range_check_stream(
-        _table_stream(spark, base_dir, "range_submissions"), t.cards, t.fraud_cards, defects, t.batches, live,
+        _table_stream(spark, base_dir, "range_submissions"), t.cards, t.fraud_cards, t.card_history, t.batches, live,
         t.warehouse_ranges, root, root + "/_checkpoint"))
     return st.range_check_view(spark, root)
 

@@ -79,11 +79,11 @@ def test_range_check_sample(spark):
                                     "version": 1, "user_id": 1} for s in range(519068820, 519068831)])
     batches = frame(spark, "batches", [{"batch_id": 3, "price": 5, "name": "b"}])
     empty_fraud = frame(spark, "fraud_cards", [])
-    defects = spark.createDataFrame([], "card_id long, serial long")
+    history = frame(spark, "card_history", [])
     live = spark.createDataFrame([], "request_id long, lo long, hi long, face_value long, status long")
     wh = frame(spark, "warehouse_ranges", [])
     cands = spark.createDataFrame([(1, 519068820, 519068830)], "candidate_id long, lo long, hi long")
-    v = el.check_ranges(cands, cards, empty_fraud, defects, batches, live, wh).first()
+    v = el.check_ranges(cands, cards, empty_fraud, history, batches, live, wh).first()
     assert (v.code, v.n_cards, v.amount, v.action, v.status_mix) == (0, 11, 55, 400, "SOLD")
 
 
