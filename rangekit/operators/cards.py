@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from .. import constants as K
 
 
-def unique_cards(cards: DataFrame, *cols: str) -> DataFrame:
+def unique_cards(cards: DataFrame, *cols: str, within: DataFrame | None = None) -> DataFrame:
     """Cards whose serial has exactly one row, with the requested columns.
 
     A serial held by two rows (a re-registered card) resolves to no card, as
-    an exactly-one lookup does.  The aggregate is partial map-side, so a
-    serial with many rows costs no more than one with two.
+    an exactly-one lookup does.  With ``within`` (a frame with ``serial``),
+    only those serials are looked at: the card table is first semi-joined
+    with them, which Spark broadcasts when the probe set is small, so the
+    large table is filtered in place instead of shuffled.  The aggregate is
+    partial map-side, so a serial with many rows costs no more than one with
+    two.
     """
     cols = cols or ("card_id", "status", "batch_id", "balance", "pin", "version", "user_id")
+    if within is not None:
+        cards = cards.join(within.select("serial").distinct(), "serial", "left_semi")
     packed = F.min(F.struct(*[F.col(c) for c in cols])).alias("__card")
     return (cards.groupBy("serial").agg(F.count(F.lit(1)).alias("__n"), packed)
             .where(F.col("__n") == 1)
@@ -27,7 +33,7 @@ def resolve_cards(serials: DataFrame, cards: DataFrame) -> DataFrame:
 
     A matched card keeps a NULL status as NULL.
     """
-    one = unique_cards(cards, "card_id", "status").withColumn("__hit", F.lit(True))
+    one = unique_cards(cards, "card_id", "status", within=serials).withColumn("__hit", F.lit(True))
     j = serials.join(one, "serial", "left")
     hit = F.col("__hit").isNotNull()
     return (j.withColumn("card_id", F.when(hit, F.col("card_id")).otherwise(F.lit(0).cast("long")))
@@ -42,7 +48,7 @@ def card_face_value(serials: DataFrame, cards: DataFrame, batches: DataFrame,
     Otherwise the fraud list decides: no row gives -1, a row without price 0,
     else its price.
     """
-    one = unique_cards(cards, "balance", "batch_id")
+    one = unique_cards(cards, "balance", "batch_id", within=serials)
     prices = batches.select("batch_id", F.col("price").alias("__bprice"))
     fr = fraud.select("serial", F.col("price").alias("__fprice"), F.lit(True).alias("__fhit"))
     j = (serials.join(one, "serial", "left")
@@ -61,7 +67,7 @@ def card_pins(serials: DataFrame, cards: DataFrame, status: int | None = None) -
     PINs are returned as stored.
     """
     pool = cards if status is None else cards.where(F.col("status") == F.lit(status))
-    one = unique_cards(pool, "pin")
+    one = unique_cards(pool, "pin", within=serials)
     return (serials.join(one, "serial", "left")
             .withColumn("pin", F.coalesce(F.col("pin"), F.lit("0"))))
 

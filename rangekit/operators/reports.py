@@ -243,7 +243,7 @@ def card_status_transitions(card_history: DataFrame) -> DataFrame:
 def batch_refund_exposure(live: DataFrame, cards: DataFrame, fraud: DataFrame) -> DataFrame:
     """Serials, money and fraud-listed serials claimed by live requests, per batch."""
     serials = expand_ranges(live.where(well_formed()).select("request_id", "lo", "hi", "face_value"))
-    batch = unique_cards(cards, "batch_id")
+    batch = unique_cards(cards, "batch_id", within=serials.select("serial"))
     flagged = fraud.select("serial", F.lit(True).alias("__fraud"))
     return (serials.join(batch, "serial", "left").join(flagged, "serial", "left")
             .groupBy("batch_id")
