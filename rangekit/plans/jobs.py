@@ -139,8 +139,7 @@ def range_status_mix(spark, base_dir) -> DataFrame:
 def range_defect_eligibility(spark, base_dir, since=DEFECT_SINCE, maker: int = DEFECT_MAKER) -> DataFrame:
     """Whether each request range may be refunded as defective."""
     t = _t(spark, base_dir)
-    std = cd.sold_then_defective(t.cards, t.card_history)
-    return el.range_defect_eligibility(t.request_ranges, t.cards, std, t.fraud_cards, since, maker).select(
+    return el.range_defect_eligibility(t.request_ranges, t.cards, t.card_history, t.fraud_cards, since, maker).select(
         "request_id", "lo", "hi", "n_cards", "n_ok", "eligible")
 
 
