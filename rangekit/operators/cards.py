@@ -28,17 +28,33 @@ def unique_cards(cards: DataFrame, *cols: str, within: DataFrame | None = None)
             .select("serial", *[F.col(f"__card.{c}").alias(c) for c in cols]))
 
 
-def resolve_cards(serials: DataFrame, cards: DataFrame) -> DataFrame:
+def resolve_cards(serials: DataFrame, cards: DataFrame, archive: DataFrame | None = None,
+                  as_of=None) -> DataFrame:
     """Card id and status of each serial, or ``(0, 0)`` without exactly one card row.
 
-    A matched card keeps a NULL status as NULL.
+    A matched card keeps a NULL status as NULL.  With ``archive`` (``card_id,
+    serial, status, end_ts``) a serial without a live card falls back to its
+    one archive row still valid a day after ``as_of`` (``end_ts > as_of + 1
+    day``); several such rows count as none.
     """
     one = unique_cards(cards, "card_id", "status", within=serials).withColumn("__hit", F.lit(True))
     j = serials.join(one, "serial", "left")
     hit = F.col("__hit").isNotNull()
-    return (j.withColumn("card_id", F.when(hit, F.col("card_id")).otherwise(F.lit(0).cast("long")))
-            .withColumn("status", F.when(hit, F.col("status")).otherwise(F.lit(0).cast("long")))
-            .drop("__hit"))
+    card_id, status = F.col("card_id"), F.col("status")
+    if archive is not None:
+        from ..functions.values import ts_lit
+        valid = archive.where(F.col("end_ts") > ts_lit(as_of) + F.expr("INTERVAL 1 DAY"))
+        arch = (unique_cards(valid, "card_id", "status", within=serials)
+                .select("serial", F.col("card_id").alias("__acid"), F.col("status").alias("__ast"),
+                        F.lit(True).alias("__ahit")))
+        j = j.join(arch, "serial", "left")
+        use_arch = ~hit & F.col("__ahit").isNotNull()
+        card_id = F.when(use_arch, F.col("__acid")).otherwise(card_id)
+        status = F.when(use_arch, F.col("__ast")).otherwise(status)
+        hit = hit | use_arch
+    out = (j.withColumn("card_id", F.when(hit, card_id).otherwise(F.lit(0).cast("long")))
+           .withColumn("status", F.when(hit, status).otherwise(F.lit(0).cast("long"))))
+    return out.drop(*[c for c in ("__hit", "__acid", "__ast", "__ahit") if c in out.columns])
 
 
 def card_face_value(serials: DataFrame, cards: DataFrame, batches: DataFrame,

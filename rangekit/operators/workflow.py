@@ -168,10 +168,16 @@ def expire_sessions(sessions: DataFrame, staged: DataFrame, as_of,
     """
     cutoff = F.date_sub(date_lit(as_of), retention_days).cast("timestamp_ntz")
     counts = staged.groupBy("session_id").agg(F.count(F.lit(1)).alias("__n"))
+    rows = sessions.groupBy("session_id").agg(F.count(F.lit(1)).alias("__rows"))
     expired = F.col("logon_ts") < cutoff
-    return (sessions.join(counts, "session_id", "left")
+    fresh = F.col("logon_ts") >= ts_lit(as_of) - F.expr(f"INTERVAL {retention_days} DAYS")
+    # A session can carry a basket only when it has exactly one row and is at most the retention old.
+    usable = (F.col("__rows") == 1) & fresh
+    return (sessions.join(counts, "session_id", "left").join(rows, "session_id")
             .select("session_id", "logon_ts", expired.alias("expired"),
-                    F.when(expired, F.lit(0)).otherwise(F.coalesce("__n", F.lit(0))).cast("long").alias("n_staged")))
+                    F.when(expired, F.lit(0)).otherwise(F.coalesce("__n", F.lit(0))).cast("long").alias("n_staged"),
+                    F.when(usable, F.lit(0)).otherwise(F.lit(K.SESSION_UNUSABLE)).cast("int").alias("usable_code"))
+            .dropDuplicates(["session_id"]))
 
 
 def reconcile_ranges(staged: DataFrame, request_ranges: DataFrame) -> DataFrame:

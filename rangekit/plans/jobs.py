@@ -435,7 +435,8 @@ def expire_sessions(spark, base_dir, as_of=AS_OF) -> DataFrame:
     """Sessions past retention, and the staged ranges still usable."""
     t = _t(spark, base_dir)
     staged = wf.stage_session_ranges(_selections(t))
-    return wf.expire_sessions(wf.session_logons(t.range_submissions), staged, as_of)
+    return wf.expire_sessions(wf.session_logons(t.range_submissions), staged, as_of).select(
+        "session_id", "logon_ts", "expired", "n_staged")
 
 
 def create_refund_requests(spark, base_dir) -> DataFrame:

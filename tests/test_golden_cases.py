@@ -157,3 +157,26 @@ def test_role_flags_admin_and_inactive(spark):
            for r in lk.role_flags(actors, members).collect()}
     assert got == {"BOSS ": (True, True, True, True, True), "Clerk": (False, False, True, False, True),
                    "nobody": (False, False, False, False, False)}
+
+
+def test_archive_fallback_needs_one_valid_row(spark):
+    cards = frame(spark, "cards", [{"card_id": 1, "serial": 10, "status": 5, "version": 1, "user_id": 1}])
+    archive = spark.createDataFrame([
+        (2, 20, 9, datetime(2999, 1, 1)), (3, 30, 9, datetime(2020, 1, 1)),
+        (4, 40, 9, datetime(2999, 1, 1)), (5, 40, 9, datetime(2999, 1, 1))],
+        "card_id long, serial long, status long, end_ts timestamp_ntz")
+    serials = spark.createDataFrame([(10,), (20,), (30,), (40,), (50,)], "serial long")
+    got = {r.serial: (r.card_id, r.status) for r in
+           cd.resolve_cards(serials, cards, archive, datetime(2024, 2, 1)).collect()}
+    assert got == {10: (1, 5), 20: (2, 9), 30: (0, 0), 40: (0, 0), 50: (0, 0)}
+
+
+def test_session_usable_only_when_single_and_recent(spark):
+    sessions = spark.createDataFrame([("a", datetime(2024, 1, 30)), ("b", datetime(2024, 1, 1)),
+                                      ("c", datetime(2024, 1, 31)), ("c", datetime(2024, 1, 31))],
+                                     "session_id string, logon_ts timestamp_ntz")
+    staged = spark.createDataFrame([("a", 1, 1, 5, 6), ("b", 1, 1, 5, 6)],
+                                   "session_id string, seq long, pos int, lo long, hi long")
+    got = {r.session_id: (r.expired, r.n_staged, r.usable_code) for r in
+           wf.expire_sessions(sessions, staged, datetime(2024, 2, 1)).collect()}
+    assert got == {"a": (False, 1, 0), "b": (True, 0, -98003), "c": (False, 0, -98003)}
