@@ -16,7 +16,7 @@ from .. import constants as K
 from ..functions.ranges import padded_serial, range_label, range_size, well_formed
 from ..functions.values import date_lit
 from .cards import unique_cards
-from .intervals import expand_ranges, point_in_range_join
+from .intervals import expand_ranges, merge_ranges, point_in_range_join
 from .eligibility import range_fraud_counts
 
 
@@ -252,12 +252,19 @@ def batch_refund_exposure(live: DataFrame, cards: DataFrame, fraud: DataFrame) -
 
 
 def fraud_in_refunds(live: DataFrame, fraud: DataFrame) -> DataFrame:
-    """Share of fraud-listed serials among the distinct serials of each live request."""
-    serials = expand_ranges(live.where(well_formed()).select("request_id", "lo", "hi")).select(
-        "request_id", "serial").distinct()
-    flagged = fraud.select("serial", F.lit(True).alias("__fraud"))
-    out = (serials.join(flagged, "serial", "left").groupBy("request_id")
-           .agg(F.count(F.lit(1)).alias("n_serials"), F.count_if(F.col("__fraud").isNotNull()).alias("n_fraud")))
+    """Share of fraud-listed serials among the distinct serials of each live request.
+
+    A request's ranges are merged into disjoint runs first: the distinct
+    serials are the runs' total length and each fraud-listed serial falls in
+    at most one run, so no serial is expanded and repeats cannot double count.
+    """
+    lw = live.where(well_formed()).select("request_id", "lo", "hi")
+    runs = merge_ranges(lw, keys=["request_id"])
+    sizes = runs.groupBy("request_id").agg(F.sum(F.col("run_hi") - F.col("run_lo") + 1).alias("n_serials"))
+    hits = (point_in_range_join(fraud.select(F.col("serial").alias("__s")).distinct(), runs, "__s", "run_lo", "run_hi")
+            .groupBy("request_id").agg(F.count(F.lit(1)).alias("__nf")))
+    out = sizes.join(hits, "request_id", "left").select(
+        "request_id", "n_serials", F.coalesce("__nf", F.lit(0).cast("long")).alias("n_fraud"))
     return out.withColumn("fraud_share", F.col("n_fraud").cast("double") / F.col("n_serials"))
 
 
