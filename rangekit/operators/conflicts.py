@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import constants as K
 from ..functions.ranges import well_formed
 from ..session import cut_lineage
-from .intervals import expand_ranges, merge_ranges, range_overlap_join, range_runs
+from .intervals import expand_ranges, range_overlap_join, range_runs
 
 
 def active_ranges(request_ranges: DataFrame, requests: DataFrame) -> DataFrame:
@@ -109,15 +109,16 @@ def claimed_coverage(live: DataFrame) -> DataFrame:
         F.countDistinct("request_id").alias("n_requests"))
 
 
-def request_conflict_clusters(live: DataFrame, max_rounds: int = 100) -> DataFrame:
+def request_conflict_clusters(live: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Connected components of live requests linked by shared serials.
 
     Ranges in one overlap run are connected through overlaps and ranges of
     different runs never overlap, so requests are linked exactly when they
     meet in a run.  That gives a bipartite graph of requests and runs with
     one edge per range (no pairs of ranges are formed), on which the smallest
-    request id is propagated until nothing changes.  Each round is
-    checkpointed to the shared folder.
+    request id is propagated until nothing changes, with pointer jumping so
+    long chains settle in logarithmic rounds.  Each round is checkpointed to
+    the shared folder.
     """
     lw = live.where(well_formed()).select("request_id", "lo", "hi")
     runs = range_runs(lw, merge_touching=False).select("lo", "run_lo")
@@ -135,6 +136,13 @@ def request_conflict_clusters(live: DataFrame, max_rounds: int = 100) -> DataFra
         step = labels.join(new, "request_id").select(
             "request_id", F.least("label", "new_label").alias("label"),
             (F.col("new_label") < F.col("label")).alias("__changed"))
+        # Pointer jumping: a request may take its label's own label, which is
+        # in the same component; long chains then settle in logarithmic rounds.
+        hop = labels.select(F.col("request_id").alias("label"), F.col("label").alias("__hop"))
+        step = (step.join(hop, "label", "left")
+                .select("request_id", F.least("label", F.coalesce("__hop", "label")).alias("label"),
+                        (F.col("__changed") | F.coalesce(F.col("__hop") < F.col("label"), F.lit(False)))
+                        .alias("__changed")))
         step = cut_lineage(step)
         changed = step.where("__changed").limit(1).count()
         labels = step.drop("__changed")

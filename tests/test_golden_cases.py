@@ -2,7 +2,6 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from rangekit import constants as K
 from rangekit.operators import activation as act

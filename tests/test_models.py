@@ -1,6 +1,5 @@
 """Models beat chance clearly on held-out rows and score every row they should."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -126,3 +126,11 @@ def test_create_requests_in_seq_order(spark):
     new = {r.request_id: r.status for r in out.requests.collect()}
     assert len(new) == 2 and set(new.values()) == {100}
     assert out.ranges.agg(F.sum(F.col("hi") - F.col("lo") + 1)).first()[0] == 17
+
+
+def test_clusters_on_a_long_chain(spark):
+    # Each request overlaps only the next one: one component of 60 requests.
+    ranges = [(rid, rid * 10, rid * 10 + 12) for rid in range(60, 0, -1)]
+    df = spark.createDataFrame(ranges, "request_id long, lo long, hi long")
+    got = {r.request_id: (r.cluster_id, r.cluster_size) for r in cf.request_conflict_clusters(df).collect()}
+    assert got == {rid: (1, 60) for rid in range(1, 61)}

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from rangekit.operators import reports as rp
 from rangekit.operators import sketches as sk
