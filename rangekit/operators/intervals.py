@@ -142,17 +142,23 @@ def per_range_aggregate(points: DataFrame, ranges: DataFrame, keys: Sequence[str
     return stats.select(*out_cols)
 
 
-def _overlap_keys(lo: str, hi: str, point_role: int) -> Column:
-    """Join keys of one side of an overlap join, as an array of ``(role, l, b)``.
-
-    A side plays two roles: its ``lo`` is a point looked up at every level
-    (role ``point_role``), and the range itself sits in its own bins (the
-    other role).
+def _side_keys(side: DataFrame, lo: str, hi: str, point_role: int, other_levels: DataFrame,
+               key: str) -> DataFrame:
+    """One side of an overlap join with its join keys in struct column ``key``.
+
+    The side plays two roles: its ``lo`` is a point looked up at the levels
+    the other side uses (role ``point_role``; a broadcast semi-join against at
+    most ``N_LEVELS`` values drops the rest, so coarse levels, whose few bins
+    would collect every row, are only emitted when needed), and each range
+    sits in its own bins (the other role).
     """
     lvl = _level_sql(lo, hi)
-    bins = (f"transform({_bins_sql(lo, hi, lvl)}, "
-            f"b -> named_struct('role', {1 - point_role}, 'l', {lvl}, 'b', b))")
-    return F.expr(f"concat(array({_point_keys_sql(lo, point_role)}), {bins})")
+    points = (side.select("*", F.explode(F.expr(f"array({_point_keys_sql(lo, point_role)})")).alias(key))
+              .join(F.broadcast(other_levels), F.col(f"{key}.l") == F.col("__olvl"), "left_semi"))
+    bins = F.expr(f"transform({_bins_sql(lo, hi, lvl)}, "
+                  f"b -> named_struct('role', {1 - point_role}, 'l', {lvl}, 'b', b))")
+    ranges = side.select("*", F.explode(bins).alias(key))
+    return points.unionByName(ranges)
 
 
 def range_overlap_join(left: DataFrame, right: DataFrame, left_lo: str, left_hi: str,
@@ -163,21 +169,22 @@ def range_overlap_join(left: DataFrame, right: DataFrame, left_lo: str, left_hi:
     both hold at once only when the ``lo`` are equal.  So a pair is found
     either as "left ``lo`` inside right" (role 0) or as "right ``lo`` inside
     left, right ``lo`` after left ``lo``" (role 1).  Both roles run in one
-    equi-join on ``(role, level, bin)``, each input is read once, and each
-    overlapping pair comes out exactly once.  Column names of the two sides
-    must differ.
+    equi-join on ``(role, level, bin)``, and each overlapping pair comes out
+    exactly once.  Column names of the two sides must differ.
     """
-    lw = left.where(well_formed(left_lo, left_hi)).select(
-        "*", F.explode(_overlap_keys(left_lo, left_hi, 0)).alias("__lk"))
-    rw = right.where(well_formed(right_lo, right_hi)).select(
-        "*", F.explode(_overlap_keys(right_lo, right_hi, 1)).alias("__rk"))
+    lw = left.where(well_formed(left_lo, left_hi))
+    rw = right.where(well_formed(right_lo, right_hi))
+    l_levels = lw.select(F.expr(_level_sql(left_lo, left_hi)).alias("__olvl")).distinct()
+    r_levels = rw.select(F.expr(_level_sql(right_lo, right_hi)).alias("__olvl")).distinct()
+    lk = _side_keys(lw, left_lo, left_hi, 0, r_levels, "__lk")
+    rk = _side_keys(rw, right_lo, right_hi, 1, l_levels, "__rk")
     role = F.col("__lk.role")
     cond = ((role == F.col("__rk.role")) & (F.col("__lk.l") == F.col("__rk.l"))
             & (F.col("__lk.b") == F.col("__rk.b"))
             & (((role == 0) & col(left_lo).between(col(right_lo), col(right_hi)))
                | ((role == 1) & col(right_lo).between(col(left_lo), col(left_hi))
                   & (col(right_lo) != col(left_lo)))))
-    return lw.join(rw, cond, "inner").drop("__lk", "__rk")
+    return lk.join(rk, cond, "inner").drop("__lk", "__rk")
 
 
 def range_containment_join(outer: DataFrame, inner: DataFrame, outer_lo: str, outer_hi: str,
