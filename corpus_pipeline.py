@@ -15,7 +15,6 @@ from rangekit.session import scratch_path
 STAGES = [
     ("toxicity", stages.drop_toxic),
     ("simhash near copies", stages.drop_near_copies),
-    ("repeated passages", stages.cut_repeated_passages),
     ("benchmark decontamination", stages.drop_contaminated),
     ("source mixture", stages.mix),
 ]

@@ -16,10 +16,15 @@ from .simhash import simhash_groups
 from .toxicity import score_toxicity
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Documents as one column beside their text, so that results can't replace a column."""
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose text does not read as toxic."""
-    scored = score_toxicity(docs, toxicity_model(spark, base_dir), score="__toxicity")
-    return scored.filter(F.col("__toxicity") < TOXIC_FROM).select(docs.columns)
+    scored = score_toxicity(whole_rows(docs), toxicity_model(spark, base_dir))
+    return scored.filter(F.col("toxicity") < TOXIC_FROM).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,9 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = find_benchmark_passages(docs.withColumn("__text", F.col("text")), read(spark, base_dir, "benchmark"),
-                                    text="__text")
-    return found.filter("n_hit = 0").select(docs.columns)
+    found = find_benchmark_passages(whole_rows(docs), read(spark, base_dir, "benchmark"))
+    return found.filter("n_hit = 0").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
