@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangekit.session import scratch_path
+
 from .decontamination import find_benchmark_passages
 from .mixing import mix_sources
 from .simhash import simhash_groups
 from .text import in_fold
 from .toxicity import fit_toxicity, score_toxicity
 from .url_rules import judge_urls
+from .warc import normalise_archives, read_archives, write_archives
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -42,6 +45,16 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return judge_urls(read(spark, base_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's record, read back from normalised WARC archives."""
+    pages = read(spark, base_dir, "pages")
+    whole = write_archives(pages, scratch_path(spark, "archives"))
+    kept = read_archives(normalise_archives(whole, scratch_path(spark, "normalised")))
+    kind = pages.schema["page_id"].dataType
+    return kept.select(F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type",
+                       F.col("refers_to").cast(kind))
+
+
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of each document that repeat passages of the benchmark."""
     found = find_benchmark_passages(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
