@@ -11,6 +11,7 @@ from rangekit.session import scratch_path
 
 from .decontamination import find_benchmark_passages
 from .mixing import mix_sources
+from .passages import remove_repeats
 from .simhash import simhash_groups
 from .text import in_fold
 from .toxicity import fit_toxicity, score_toxicity
@@ -63,6 +64,14 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages that other texts have before it."""
+    found = remove_repeats(read(spark, base_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_model(spark: SparkSession, base_dir: str):
     """Toxicity model learned from the labels outside the held-out third."""
     documents = read(spark, base_dir, "documents").filter(~in_fold("doc_id", 3, 1)).select("doc_id", "text")

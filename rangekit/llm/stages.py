@@ -6,12 +6,15 @@ columns they were given.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from .decontamination import find_benchmark_passages
 from .mixing import mix_sources
 from .queries import MIX_WEIGHTS, TOXIC_FROM, read, toxicity_model
+from .passages import remove_repeats
 from .simhash import simhash_groups
 from .toxicity import score_toxicity
 
@@ -39,6 +42,28 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     return kept.unionByName(docs.filter("doc_id IS NULL")).select(docs.columns)
 
 
+@arrow_udf("string")
+def whole_characters(texts: pa.Array) -> pa.Array:
+    """UTF-8 bytes as text, without the parts of characters that a cut has left."""
+    return pa.array([t.as_py().decode("utf-8", "ignore") for t in texts], pa.string())
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones have; those with nothing left go.
+
+    ``n_chars`` follows the text where documents have it.  Empty and null texts stay.
+    """
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    cut = remove_repeats(rows).filter("size(removed) = 0 OR octet_length(kept) > 0")
+    changed = F.size("removed") > 0
+    left = cut.withColumn("__left", F.when(changed, whole_characters("kept")).otherwise(F.col("text")))
+    document = F.col("document").withField("text", F.col("__left"))
+    if "n_chars" in docs.columns:
+        count = F.when(changed, F.char_length("__left")).otherwise(F.col("document.n_chars"))
+        document = document.withField("n_chars", count.cast(docs.schema["n_chars"].dataType))
+    return left.select(document.alias("document")).select("document.*")
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     found = find_benchmark_passages(whole_rows(docs), read(spark, base_dir, "benchmark"))

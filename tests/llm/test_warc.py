@@ -39,7 +39,7 @@ def test_members_stand_alone(spark):
     _, normal = archived(spark, PAGES)
     for row in normal.collect():
         data = open(row.archive.removeprefix("file:"), "rb").read()
-        lines = [x.split("\t") for x in open(row.index.removeprefix("file:")).read().splitlines()]
+        lines = [x.split("\t") for x in open(row["index"].removeprefix("file:")).read().splitlines()]
         assert len(lines) == row.records
         for _, offset, length in lines:
             member = gzip.decompress(data[int(offset):int(offset) + int(length)])
