@@ -15,6 +15,7 @@ from rangekit.session import scratch_path
 STAGES = [
     ("toxicity", stages.drop_toxic),
     ("simhash near copies", stages.drop_near_copies),
+    ("repeated passages", stages.cut_repeats),
     ("benchmark decontamination", stages.drop_contaminated),
     ("source mixture", stages.mix),
 ]
