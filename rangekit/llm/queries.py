@@ -11,9 +11,11 @@ from rangekit.session import scratch_path
 
 from .decontamination import find_benchmark_passages
 from .mixing import mix_sources
+from .neighbours import nearest_vectors
 from .passages import remove_repeats
 from .simhash import simhash_groups
 from .text import in_fold
+from .token_counts import count_tokens
 from .toxicity import fit_toxicity, score_toxicity
 from .url_rules import judge_urls
 from .warc import normalise_archives, read_archives, write_archives
@@ -46,6 +48,16 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return judge_urls(read(spark, base_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document under a public vocabulary."""
+    return count_tokens(read(spark, base_dir, "documents")).select("doc_id", "n_tokens")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector id."""
+    return nearest_vectors(read(spark, base_dir, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page's record, read back from normalised WARC archives."""
     pages = read(spark, base_dir, "pages")
