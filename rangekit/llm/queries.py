@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rangekit.session import scratch_path
 
 from .decontamination import find_benchmark_passages
+from .language_model import score_texts
 from .mixing import mix_sources
 from .neighbours import nearest_vectors
 from .passages import remove_repeats
@@ -53,6 +54,13 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_tokens(read(spark, base_dir, "documents")).select("doc_id", "n_tokens")
 
 
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a model of four fifths of them."""
+    found = score_texts(read(spark, base_dir, "documents"), ~in_fold("doc_id", 5, 1))
+    return found.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector id."""
     return nearest_vectors(read(spark, base_dir, "embeddings"), F.col("id") % 20 == 0, k=20)
