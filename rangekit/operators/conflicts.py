@@ -109,7 +109,7 @@ def claimed_coverage(live: DataFrame) -> DataFrame:
         F.countDistinct("request_id").alias("n_requests"))
 
 
-def request_conflict_clusters(live: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def request_conflict_clusters(live: DataFrame) -> DataFrame:
     """Connected components of live requests linked by shared serials.
 
     Ranges in one overlap run are connected through overlaps and ranges of
@@ -128,7 +128,7 @@ def request_conflict_clusters(live: DataFrame, max_rounds: int = 1000) -> DataFr
     edges = cut_lineage(edges.join(shared, "run_lo", "left_semi"))
     labels = edges.select("request_id").distinct().withColumn("label", F.col("request_id"))
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    while True:
         run_label = (edges.join(labels, "request_id").groupBy("run_lo")
                      .agg(F.min("label").alias("run_label")))
         new = (edges.join(run_label, "run_lo").groupBy("request_id")
@@ -148,14 +148,11 @@ def request_conflict_clusters(live: DataFrame, max_rounds: int = 1000) -> DataFr
         labels = step.drop("__changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("request clusters did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("request_id", F.col("label").alias("cluster_id"), "cluster_size")
 
 
-def sequential_admission(commands: DataFrame, live: DataFrame, order: str = "request_id",
-                         max_rounds: int = 10_000) -> DataFrame:
+def sequential_admission(commands: DataFrame, live: DataFrame, order: str = "request_id") -> DataFrame:
     """Admit commands in ``order``; an admitted command's ranges block later ones.
 
     ``commands`` has ``cmd_id`` (unique, the order key when ``order`` is
@@ -188,7 +185,7 @@ def sequential_admission(commands: DataFrame, live: DataFrame, order: str = "req
     rivals = cut_lineage(rivals.join(state.where(F.col("decided").isNull()).select(F.col("cmd_id").alias("a_id")),
                                      "a_id", "left_semi"))
     state = cut_lineage(state)
-    for _ in range(max_rounds):
+    while True:
         undecided = state.where(F.col("decided").isNull()).select("cmd_id")
         if undecided.limit(1).count() == 0:
             break
@@ -203,8 +200,6 @@ def sequential_admission(commands: DataFrame, live: DataFrame, order: str = "req
                              .when(F.col("__rej"), F.lit("R")))
                  .drop("__acc", "__rej"))
         state = cut_lineage(state)
-    else:
-        raise RuntimeError("admission did not finish")
     accepted = state.where(F.col("decided") == "A").select(F.col("cmd_id").alias("a_id"))
     acc_blockers = (rivals.join(accepted, "a_id", "left_semi")
                     .groupBy(F.col("b_id").alias("cmd_id")).agg(F.min("a_rid").alias("acc_blocker")))

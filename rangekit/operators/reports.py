@@ -220,7 +220,7 @@ def monthly_write_off_money(history: DataFrame, request_ranges: DataFrame) -> Da
 
 def request_status_durations(history: DataFrame) -> DataFrame:
     """Intervals spent in each status: from a row to the request's next row by id."""
-    h = history.select("request_id", "history_id", "status", "ts").dropDuplicates(["history_id"])
+    h = history.select("request_id", "history_id", "status", "ts").dropDuplicates(["request_id", "history_id"])
     w = Window.partitionBy("request_id").orderBy("history_id")
     h = h.withColumn("__next", F.lead("ts").over(w)).where(F.col("__next").isNotNull())
     micros = F.expr("timestampdiff(MICROSECOND, ts, __next)")
