@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from rangekit.session import cut_lineage, scratch_path
+from rangekit.session import cut_lineage
 
-from .text import utf8, words_of
+from .text import stored, utf8, words_of
 
 START, END = 0, 1  # stand for the start and the end of a text among word hashes
 STRENGTH = 1.0
@@ -89,12 +89,6 @@ def _discount(counts: DataFrame, column: str) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", warm_up: int = 1,
                 samples: int = 2, seed: int = 11) -> DataFrame:
     """Score every text by a model of those where ``train`` holds.
@@ -106,7 +100,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     token has the same probability.
     """
     tokens = token_pairs(docs, doc_id, text, F.coalesce(train, F.lit(False)))
-    pairs = _stored(tokens.groupBy("u", "w").agg(F.count_if("train").alias("c")), "word-pairs")
+    pairs = stored(tokens.groupBy("u", "w").agg(F.count_if("train").alias("c")), "word-pairs")
     seen = pairs.filter("c > 0")
     # One row per word: how often it occurs and follows, with how many pairs seen once.
     as_word = seen.groupBy(F.col("w").alias("h")).agg(F.sum("c").alias("count"), F.count(F.lit(1)).alias("tables"),

@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from rangekit.session import cut_lineage
-
 from .suffixes import sorted_suffixes
-from .text import utf8, with_struct
+from .text import stored, utf8, with_struct
 
 KEY_BYTES = 32
 BLOCK = 1 << 20
@@ -154,13 +152,13 @@ def _with_end(batches):
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans (doc, tag, start, end) of (doc, tag, text) whose passages all start earlier too."""
     placed = _segment_table(docs, length)
-    firsts = cut_lineage(_firsts(placed))
+    firsts = stored(_firsts(placed), "segments")
     kinds = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     mixed = (firsts.join(kinds, "key").select("key", "kinds", "first.*")
              .groupBy("doc", "tag").agg(F.collect_list(F.struct("key", "kinds", "start", "n")).alias("s")))
-    cuts = cut_lineage(docs.join(mixed, docs["doc"].eqNullSafe(mixed["doc"]) & (docs["tag"] == mixed["tag"]))
+    cuts = stored(docs.join(mixed, docs["doc"].eqNullSafe(mixed["doc"]) & (docs["tag"] == mixed["tag"]))
                        .select(docs["doc"], docs["tag"], "text", F.explode("s").alias("s"))
-                       .select("doc", "tag", "s.*", F.expr(f"substring(text, s.start + 1, s.n + {length - 1})").alias("bytes")))
+                       .select("doc", "tag", "s.*", F.expr(f"substring(text, s.start + 1, s.n + {length - 1})").alias("bytes")), "mixed-segments")
     # A key with too many kinds of segments for one collection is settled passage by passage.
     passages = (cuts.filter(F.col("kinds") > COLLECTION)
                 .select("doc", "tag", "start", "bytes", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rangekit.session import scratch_path
+
 
 def utf8(column: str) -> Column:
     """The text as UTF-8 bytes; null counts as empty."""
@@ -26,3 +28,10 @@ def with_struct(df: DataFrame, struct: Column, fields: list[str]) -> DataFrame:
     held = "__fields"
     return (df.withColumn(held, struct)
             .withColumns({name: F.col(f"{held}.{name}") for name in fields}).drop(held))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared checkpoint folder as Parquet, a third of a checkpoint's size, and read again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
