@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
 from .decontamination import find_benchmark_passages
 from .mixing import mix_sources
@@ -42,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     return kept.unionByName(docs.filter("doc_id IS NULL")).select(docs.columns)
 
 
-@arrow_udf("string")
+@arrow_udf(StringType())
 def whole_characters(texts: pa.Array) -> pa.Array:
     """UTF-8 bytes as text, without the parts of characters that a cut has left."""
     return pa.array([t.as_py().decode("utf-8", "ignore") for t in texts], pa.string())
