@@ -3,13 +3,15 @@
 A passage of ``length`` bytes is looked for in all documents at once.  Texts are cut
 into short overlapping segments so that equal passages always fall into segments
 with the same key: the smallest hash among the 32-byte strings inside the passage.
-Equal segments are settled by one aggregation.  The different segments of a key
+Keys are counted first, and a Bloom filter of those that occur again lets most segments
+go.  Equal segments are settled by one aggregation.  The different segments of a key
 become a small collection, whose suffixes are sorted column by column; neighbours
 that share ``length`` bytes are repeats.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from .bloom import build_filter, may_contain
 from .suffixes import sorted_suffixes
 from .text import stored, utf8, with_struct
 
 KEY_BYTES = 32
 BLOCK = 1 << 20
+PLACE = np.uint64((1 << 21) - 1)  # room for the places in a block and the passage that runs past it
 COLLECTION = 4096  # segments whose suffixes are sorted together
 _BYTE_HASHES = np.random.default_rng(32).integers(0, 1 << 64, 256, np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -50,21 +54,39 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(key, start, passages) of the segments that hold each passage of a text once."""
+    """(key, start, passages) of the segments that hold each passage of a text once.
+
+    The passages of a segment share the place of their key's first occurrence, so no
+    segment holds equal passages.
+    """
     width = length - KEY_BYTES + 1
     for at in range(0, len(text) - length + 1, BLOCK):
-        keys = _smallest(string_hashes(np.frombuffer(text[at:at + BLOCK + length - 1], np.uint8)), width)
-        runs = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        sizes = np.diff(np.append(runs, len(keys)))
-        parts = -(-sizes // width)  # one repeated symbol makes long runs
-        turn = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(runs, parts) + turn * width
-        yield keys[starts].view(np.int64), starts + at, np.diff(np.append(starts, len(keys)))
-
-
-def _segment_table(docs: DataFrame, length: int) -> DataFrame:
-    """Every segment by key and content hash, with its place."""
+        hashes = string_hashes(np.frombuffer(text[at:at + BLOCK + length - 1], np.uint8))
+        # The low bits carry the place, which also makes the first of equal hashes the smallest.
+        placed = (hashes & ~PLACE) | np.arange(len(hashes), dtype=np.uint64)
+        least = _smallest(placed, width)
+        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        keys = hashes[(least[starts] & PLACE).astype(np.int64)]
+        yield keys.view(np.int64), starts + at, np.diff(np.append(starts, len(least)))
+
+
+def _repeated_keys(docs: DataFrame, length: int) -> DataFrame:
+    """Keys of more than one segment."""
+    @arrow_udf("array<long>")
+    def keys(texts: pa.Array) -> pa.Array:
+        found = [[k for k, _, _ in segments(text.as_py(), length)] for text in texts]
+        offsets = np.cumsum([0, *(sum(map(len, blocks)) for blocks in found)]).astype(np.int32)
+        values = np.concatenate([np.empty(0, np.int64), *(k for blocks in found for k in blocks)])
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+    return (docs.select(F.explode(keys("text")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+            .filter("n > 1").select("key"))
+
+
+def _segment_table(docs: DataFrame, length: int, repeated: np.ndarray) -> DataFrame:
+    """The segments whose key may be in the filter ``repeated``, by key and content hash, with their places."""
     kind = pa.struct([("key", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("n", pa.int32())])
+    shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     @arrow_udf("array<struct<key:long,content:long,start:int,n:int>>")
     def cut(texts: pa.Array) -> pa.Array:
@@ -72,7 +94,9 @@ def _segment_table(docs: DataFrame, length: int) -> DataFrame:
         for text in texts:
             text = text.as_py()
             total = offsets[-1]
-            for keys, starts, sizes in segments(text, length):
+            for found in segments(text, length):
+                again = may_contain(shared.value, found[0].view(np.uint64))
+                keys, starts, sizes = (column[again] for column in found)
                 contents = np.fromiter((xxhash.xxh64_intdigest(text[s:e]) for s, e in zip(
                     starts.tolist(), (starts + sizes + length - 1).tolist())), np.uint64, len(starts))
                 for column, values in zip(columns, (keys, contents.view(np.int64), starts, sizes)):
@@ -101,6 +125,8 @@ def _later_copies(placed: DataFrame, firsts: DataFrame, length: int) -> DataFram
 
 def repeats_in(collection: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(string, start, end) of the runs of passages that start earlier in the collection."""
+    if not collection:
+        return (np.empty(0, np.int64),) * 3
     lengths = np.array([len(s) for s in collection])
     suffixes, common = sorted_suffixes(np.frombuffer(b"".join(collection), np.uint8), lengths)
     groups = np.flatnonzero(common < length)
@@ -116,6 +142,24 @@ def repeats_in(collection: list[bytes], length: int) -> tuple[np.ndarray, np.nda
     return owner, starts - begins, lasts - begins + length
 
 
+def comparable(collection: list[bytes], keys: np.ndarray, length: int) -> np.ndarray:
+    """The strings that can share a passage with another one.
+
+    Half of what a passage holds beside its key stands before or after the key, so two
+    strings with a common passage agree there.
+    """
+    half = (length - KEY_BYTES + 1) // 2
+    lengths = np.array([len(s) for s in collection])
+    begins = np.cumsum(lengths) - lengths
+    hashes = string_hashes(np.frombuffer(b"".join(collection), np.uint8)).view(np.int64)
+    places = np.flatnonzero(hashes == np.repeat(keys, lengths)[:len(hashes)])
+    at = (places[np.searchsorted(places, begins)] - begins).tolist()
+    before = [s[max(0, a - half):a + KEY_BYTES] for s, a in zip(collection, at)]
+    after = [s[a:a + KEY_BYTES + half] for s, a in zip(collection, at)]
+    known, following = Counter(before), Counter(after)
+    return np.flatnonzero([known[b] > 1 or following[a] > 1 for b, a in zip(before, after)])
+
+
 def _repeats_by_suffix(cuts: DataFrame, length: int) -> DataFrame:
     """Repeats among different segments of one key."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,8 +175,10 @@ def _repeats_by_suffix(cuts: DataFrame, length: int) -> DataFrame:
             keys = held.column("key").to_numpy()
             whole = len(held) if batch is None else int(np.searchsorted(keys, keys[-1]))
             if whole:
-                owner, start, end = repeats_in(held.column("bytes")[:whole].to_pylist(), length)
-                found = held.select(["doc", "tag", "start"]).take(pa.array(owner))
+                collection = held.column("bytes")[:whole].to_pylist()
+                chosen = comparable(collection, keys[:whole], length)
+                owner, start, end = repeats_in([collection[i] for i in chosen], length)
+                found = held.select(["doc", "tag", "start"]).take(pa.array(chosen[owner]))
                 at = found.column("start").to_numpy()
                 yield from pa.table({"doc": found.column("doc"), "tag": found.column("tag"),
                                      "start": pa.array((at + start).astype(np.int32)),
@@ -151,7 +197,8 @@ def _with_end(batches):
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans (doc, tag, start, end) of (doc, tag, text) whose passages all start earlier too."""
-    placed = _segment_table(docs, length)
+    repeated = build_filter(stored(_repeated_keys(docs, length), "repeated-keys"))
+    placed = stored(_segment_table(docs, length, repeated), "places")
     firsts = stored(_firsts(placed), "segments")
     kinds = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     mixed = (firsts.join(kinds, "key").select("key", "kinds", "first.*")

@@ -27,7 +27,8 @@ def sorted_suffixes(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     sorted order, and the length of the prefix that each shares with the one
     before it.  Prefixes never run past the end of a string.
     """
-    ends = np.cumsum(lengths)
+    ends = np.cumsum(lengths).astype(np.int32)
+    lengths = lengths.astype(np.int32)
     begins = ends - lengths
     n = len(lengths)
     symbols = np.append(text, 0).astype(np.uint16) + 1

@@ -51,5 +51,13 @@ def test_keys_with_many_segments(spark, monkeypatch):
     check(spark)
 
 
+def test_periodic_text_alone(spark):
+    """Passages that overlap their own copy, in a text short enough for one segment."""
+    docs = [(1, "a" * 150), (2, "bc" * 60), (3, "short")]
+    found = {r.doc_id: bytes(r.kept) for r in remove_repeats(
+        spark.createDataFrame(docs, "doc_id long, text string"), LENGTH).collect()}
+    assert found == brute_force(docs)
+
+
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
