@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import constants as K
@@ -70,15 +70,19 @@ ACTIVATION_FEATURES = ["phone_valid", "phone_missing", "card_sold", "card_defect
 
 
 def activation_features(queue: DataFrame, activations: DataFrame, cards: DataFrame, batches: DataFrame) -> DataFrame:
-    """One feature row per queue row, with ``label`` 1 for a failed answer, 0 for a success."""
+    """One feature row per queue row, with ``label`` 1 for a failed answer, 0 for a success.
+
+    ``attempts`` counts the card's activations up to the row's own: a failure causes
+    later ones, so they would give the answer away.
+    """
     acts = activations.select("activation_id", "phone", "start_ts")
     sizes = queue.groupBy("activation_id").agg(F.count(F.lit(1)).alias("__n"))
-    attempts = queue.groupBy("card_id").agg(F.countDistinct("activation_id").alias("attempts"))
-    card = unique_cards(cards, "status", "batch_id", "balance")
+    tries = Window.partitionBy("card_id").orderBy("start_ts", "activation_id")
+    card = unique_cards(cards, "status", "batch_id", "balance", within=queue)
     price = batches.select("batch_id", "price")
     j = (queue.select("card_id", "activation_id", "serial", "result_code")
          .join(acts, "activation_id", "left").join(sizes, "activation_id", "left")
-         .join(attempts, "card_id", "left").join(card, "serial", "left").join(price, "batch_id", "left"))
+         .withColumn("attempts", F.dense_rank().over(tries)).join(card, "serial", "left").join(price, "batch_id", "left"))
     phone = F.col("phone")
     return j.select(
         "card_id", "activation_id", "serial", "result_code",

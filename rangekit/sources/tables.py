@@ -30,23 +30,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, d).cards``.
 
-    The scan of a table is defined once per session and folder and shared by
-    the jobs that read it; it stays lazy, so nothing is read until a job runs.
+    The scan of a table is defined once per accessor and stays lazy, so nothing
+    is read until a job runs.  A new accessor sees files added since.
     """
 
-    _scans: dict[tuple[int, str, str], DataFrame] = {}
-
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._scans: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
-        key = (id(self.spark), os.path.abspath(self.base_dir), name)
-        if key not in Tables._scans:
-            Tables._scans[key] = read_table(self.spark, self.base_dir, name)
-        return Tables._scans[key]
+        if name not in self._scans:
+            self._scans[name] = read_table(self.spark, self.base_dir, name)
+        return self._scans[name]
 
 
 def blank_to_null(df: DataFrame) -> tuple[DataFrame, object]:

@@ -42,3 +42,25 @@ def test_scores_cover_their_rows(spark, sf_mid, tables):
     assert jobs.request_cancellation_model(spark, sf_mid).count() == open_requests
     ranges = jobs.fraud_range_scoring(spark, sf_mid)
     assert ranges.count() == jobs.parse_range_lists(spark, sf_mid).where("code = 0").count()
+
+
+def test_later_attempts_do_not_change_earlier_features(spark, tables):
+    """Made-up queue: a card that failed is tried again."""
+    t = tables
+    activations = spark.createDataFrame([(1, "2023-01-01", None), (2, "2023-01-02", None)],
+                                        "activation_id long, start_ts string, phone long").withColumn(
+        "start_ts", F.col("start_ts").cast("timestamp_ntz"))
+    queue = spark.createDataFrame([(7, 1, 70, 5), (7, 2, 70, 0)],
+                                  "card_id long, activation_id long, serial long, result_code long")
+    first = lambda rows: m.activation_features(rows, activations, t.cards, t.batches).where("activation_id = 1").first()
+    assert first(queue) == first(queue.where("activation_id = 1"))
+
+
+def test_new_accessor_sees_added_files(spark, tmp_path):
+    path = str(tmp_path / "batches.parquet")
+    tables_now = lambda: Tables(spark, str(tmp_path)).batches.count()
+    rows = spark.range(1).select(F.col("id").alias("batch_id"))
+    rows.write.parquet(path)
+    assert tables_now() == 1
+    rows.write.mode("append").parquet(path)
+    assert tables_now() == 2
