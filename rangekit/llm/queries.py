@@ -70,7 +70,7 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page's record, read back from normalised WARC archives."""
     pages = read(spark, base_dir, "pages")
     whole = write_archives(pages, scratch_path(spark, "archives"))
-    kept = read_archives(normalise_archives(whole, scratch_path(spark, "normalised")))
+    kept = read_archives(normalise_archives(whole, scratch_path(spark, "normalised")), with_payload=False)
     kind = pages.schema["page_id"].dataType
     return kept.select(F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type",
                        F.col("refers_to").cast(kind))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -20,7 +21,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from rangekit.session import cut_lineage
 
@@ -33,23 +33,27 @@ DATE = "1970-01-01T00:00:00Z"
 LEVEL = 1
 INDEX_SUFFIX = ".index"
 GZIP = 31  # window bits that ask zlib for a gzip header and trailer
-RECORD = ("page_id string, url string, record_type string, refers_to string, payload_digest string, "
-          "payload_bytes long, payload binary")
+RECORD = "page_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long"
+
+
+def base32(digest: bytes) -> str:
+    """A digest in upper-case base32, as archives write it."""
+    return base64.b32encode(digest).decode()
 
 
 def payload_digest(payload: bytes) -> str:
-    """SHA-1 in upper-case base32, as archives write it."""
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    """SHA-1 of a payload."""
+    return base32(hashlib.sha1(payload).digest())
 
 
-def record_bytes(page_id: str | None, url: str | None, digest: str, refers_to: str | None, revisit: bool,
+def record_bytes(page_id: str | None, url: str | None, digest: bytes, refers_to: str | None, revisit: bool,
                  payload: bytes) -> bytes:
     """One response record, or a revisit record that keeps the HTTP header alone."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if revisit else http + payload
     fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Date": DATE,
               "WARC-Record-ID": f"<{ID_PREFIX}{'' if page_id is None else page_id}>",
-              "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response"}
+              "WARC-Payload-Digest": f"sha1:{base32(digest)}", "Content-Type": "application/http; msgtype=response"}
     if url is not None:
         fields["WARC-Target-URI"] = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url)
     if revisit:
@@ -92,16 +96,13 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     id is a response only where no page with its payload has one.  Every try of
     a task writes files of its own, and only those returned belong to the result.
     """
-    @arrow_udf("string")
-    def digest(payloads: pa.Array) -> pa.Array:
-        return pa.array([payload_digest(p.as_py()) for p in payloads], pa.string())
-
+    digest = F.unhex(F.sha1("p"))
     rows = pages.select(F.col(page_id).alias("i"), F.col(url).cast("string").alias("u"), utf8(html).alias("p"))
     # Only payloads that several pages share need a lookup.
-    sizes = rows.select("i", digest("p").alias("d"), F.length("p").alias("n")).filter(F.col("n") >= least_revisit)
+    sizes = rows.select("i", digest.alias("d"), F.length("p").alias("n")).filter(F.col("n") >= least_revisit)
     shared = (sizes.groupBy("d").agg(F.min("i").alias("first"), F.count(F.lit(1)).alias("copies"))
               .filter("copies > 1 AND first IS NOT NULL").select("d", "first"))
-    typed = (rows.withColumn("d", digest("p")).join(shared, "d", "left")
+    typed = (rows.withColumn("d", digest).join(shared, "d", "left")
              .select(F.col("i").cast("string"), "u", "d", F.col("first").cast("string"),
                      (F.col("first").isNotNull() & ~F.col("i").eqNullSafe(F.col("first"))).alias("revisit"), "p"))
 
@@ -153,12 +154,14 @@ def normalise_archives(archives: DataFrame, folder: str, archive: str = "archive
     return cut_lineage(spread.mapInArrow(rewrite, "archive string, index string, records long"))
 
 
-def read_archives(archives: DataFrame, index: str = "index") -> DataFrame:
+def read_archives(archives: DataFrame, index: str = "index", with_payload: bool = True) -> DataFrame:
     """The records of normalised archives, found through their indexes.
 
-    ``payload_bytes`` and ``payload_digest`` are those of the full payload, for revisits
-    too; their ``payload`` is null.
+    ``payload_bytes`` and ``payload_digest`` are taken from the payload as read; revisits,
+    whose ``payload`` is null, state those of the page they refer to.
     """
+    schema = f"{RECORD}, payload binary" if with_payload else RECORD
+
     def offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             store, inner = _open(path)
@@ -180,28 +183,30 @@ def read_archives(archives: DataFrame, index: str = "index") -> DataFrame:
                 handle.seek(offset)
                 found.append(parse_record(handle.read(length)))
                 if len(found) == 256:
-                    yield _batch(found)
+                    yield _batch(found, schema)
                     found = []
             if found:
-                yield _batch(found)
+                yield _batch(found, schema)
 
     return (archives.select(index).mapInArrow(offsets, "archive string, offset long, length long")
-            .mapInArrow(read, RECORD))
+            .mapInArrow(read, schema))
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names = [column.split()[0] for column in schema.split(", ")]
     kinds = [pa.string()] * 5 + [pa.int64(), pa.binary()]
-    names = [column.split()[0] for column in RECORD.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k, _ in zip(zip(*rows), kinds, names)], names)
 
 
 def parse_record(member: bytes) -> tuple:
     """A record's row from its own gzip member."""
-    with gzip.GzipFile(fileobj=pa.BufferReader(member)) as stream:
-        _, fields, block = next(records(stream))
+    _, fields, block = next(records(io.BytesIO(zlib.decompress(member, GZIP))))
     header, _, payload = block.partition(b"\r\n\r\n")
-    size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", header)[1])
     row_id = lambda name: fields.get(name, "").removeprefix(f"<{ID_PREFIX}").removesuffix(">") or None
     kind = fields["warc-type"]
-    return (row_id("warc-record-id"), fields.get("warc-target-uri"), kind, row_id("warc-refers-to"),
-            fields["warc-payload-digest"].removeprefix("sha1:"), size, None if kind == "revisit" else payload)
+    if kind == "revisit":
+        size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", header)[1])
+        digest, payload = fields["warc-payload-digest"].removeprefix("sha1:"), None
+    else:
+        size, digest = len(payload), payload_digest(payload)
+    return (row_id("warc-record-id"), fields.get("warc-target-uri"), kind, row_id("warc-refers-to"), digest, size, payload)
