@@ -11,7 +11,6 @@ that share ``length`` bytes are repeats.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,8 @@ from .text import stored, utf8, with_struct
 KEY_BYTES = 32
 BLOCK = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)  # room for the places in a block and the passage that runs past it
-COLLECTION = 4096  # segments whose suffixes are sorted together
+COLLECTION = 4096  # kinds of segments of one key that are sorted together
+SORTED = 512  # segments sorted at a time where keys have fewer, so that they stay in a core's cache
 _BYTE_HASHES = np.random.default_rng(32).integers(0, 1 << 64, 256, np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -125,8 +125,6 @@ def _later_copies(placed: DataFrame, firsts: DataFrame, length: int) -> DataFram
 
 def repeats_in(collection: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(string, start, end) of the runs of passages that start earlier in the collection."""
-    if not collection:
-        return (np.empty(0, np.int64),) * 3
     lengths = np.array([len(s) for s in collection])
     suffixes, common = sorted_suffixes(np.frombuffer(b"".join(collection), np.uint8), lengths)
     groups = np.flatnonzero(common < length)
@@ -142,22 +140,12 @@ def repeats_in(collection: list[bytes], length: int) -> tuple[np.ndarray, np.nda
     return owner, starts - begins, lasts - begins + length
 
 
-def comparable(collection: list[bytes], keys: np.ndarray, length: int) -> np.ndarray:
-    """The strings that can share a passage with another one.
-
-    Half of what a passage holds beside its key stands before or after the key, so two
-    strings with a common passage agree there.
-    """
-    half = (length - KEY_BYTES + 1) // 2
-    lengths = np.array([len(s) for s in collection])
-    begins = np.cumsum(lengths) - lengths
-    hashes = string_hashes(np.frombuffer(b"".join(collection), np.uint8)).view(np.int64)
-    places = np.flatnonzero(hashes == np.repeat(keys, lengths)[:len(hashes)])
-    at = (places[np.searchsorted(places, begins)] - begins).tolist()
-    before = [s[max(0, a - half):a + KEY_BYTES] for s, a in zip(collection, at)]
-    after = [s[a:a + KEY_BYTES + half] for s, a in zip(collection, at)]
-    known, following = Counter(before), Counter(after)
-    return np.flatnonzero([known[b] > 1 or following[a] > 1 for b, a in zip(before, after)])
+def collections(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of whole keys, of ``SORTED`` segments or a little more each."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    bounds = np.append(starts, len(keys))[np.searchsorted(starts, np.arange(0, len(keys), SORTED))]
+    bounds = np.unique(np.append(bounds, len(keys))).tolist()
+    return zip(bounds, bounds[1:])
 
 
 def _repeats_by_suffix(cuts: DataFrame, length: int) -> DataFrame:
@@ -175,14 +163,14 @@ def _repeats_by_suffix(cuts: DataFrame, length: int) -> DataFrame:
             keys = held.column("key").to_numpy()
             whole = len(held) if batch is None else int(np.searchsorted(keys, keys[-1]))
             if whole:
-                collection = held.column("bytes")[:whole].to_pylist()
-                chosen = comparable(collection, keys[:whole], length)
-                owner, start, end = repeats_in([collection[i] for i in chosen], length)
-                found = held.select(["doc", "tag", "start"]).take(pa.array(chosen[owner]))
-                at = found.column("start").to_numpy()
-                yield from pa.table({"doc": found.column("doc"), "tag": found.column("tag"),
-                                     "start": pa.array((at + start).astype(np.int32)),
-                                     "end": pa.array((at + end).astype(np.int32))}).combine_chunks().to_batches()
+                for low, high in collections(keys[:whole]):
+                    part = held.slice(low, high - low)
+                    owner, start, end = repeats_in(part.column("bytes").to_pylist(), length)
+                    found = part.select(["doc", "tag", "start"]).take(pa.array(owner))
+                    at = found.column("start").to_numpy()
+                    yield from pa.table({"doc": found.column("doc"), "tag": found.column("tag"),
+                                         "start": pa.array((at + start).astype(np.int32)),
+                                         "end": pa.array((at + end).astype(np.int32))}).combine_chunks().to_batches()
                 held = held.slice(whole)
 
     kind = cuts.schema["doc"].dataType.simpleString()
