@@ -145,8 +145,9 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     texts = {}
     for value, most in ((1, max_toxic), (0, max_ordinary)):
         rows = (labelled.filter((F.col(label) == value) & (F.length(text) <= max_length))
-                .select(F.xxhash64(text).alias("h"), utf8(text).alias("t")).orderBy("h", "t").limit(most).collect())
-        texts[value] = list(dict.fromkeys(bytes(r.t) for r in rows))
+                .select(F.xxhash64(text).alias("h"), utf8(text).alias("t"))
+                .distinct().orderBy("h", "t").limit(most).collect())
+        texts[value] = [bytes(r.t) for r in rows]
     if min(len(texts[0]), len(texts[1])) < 3:
         share = len(texts[1]) / max(1, len(texts[0]) + len(texts[1]))
         odds = float(np.log(share / (1 - share))) if 0 < share < 1 else (30.0 if share else -30.0)

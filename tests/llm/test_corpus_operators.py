@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from rangekit.llm.decontamination import find_benchmark_passages, normalised
 from rangekit.llm.mixing import mix_sources
@@ -120,3 +121,5 @@ def test_toxicity(spark):
     right = [(r.toxicity >= 0.7) == bool(r.toxic) for r in held]
     assert sum(right) / len(right) > 0.95 and all(0 <= r.toxicity <= 1 for r in held)
     assert score_toxicity(frame, fit_toxicity(frame.limit(0))).filter("toxicity > 0.01").count() == 0
+    copied = frame.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("copy")
+    assert fit_toxicity(copied, max_toxic=50, max_ordinary=50) == fit_toxicity(frame, max_toxic=50, max_ordinary=50)
