@@ -174,7 +174,8 @@ def _repeats_by_suffix(cuts: DataFrame, length: int) -> DataFrame:
                 held = held.slice(whole)
 
     kind = cuts.schema["doc"].dataType.simpleString()
-    return (cuts.repartition("key").sortWithinPartitions("key", "doc", "tag", "start")
+    # Rows that repeat id and text bring the same segments, which are no repeats of each other.
+    return (cuts.repartition("key").distinct().sortWithinPartitions("key", "doc", "tag", "start")
             .mapInArrow(find, f"doc {kind}, tag int, start int, end int"))
 
 

@@ -11,7 +11,7 @@ LENGTH = 100
 def brute_force(docs):
     """Kept bytes per id, by looking up every string of LENGTH bytes."""
     seen, out = set(), {}
-    for doc_id, text in sorted(docs, key=lambda d: (d[0] is not None, d[0])):
+    for doc_id, text in sorted(set(docs), key=lambda d: (d[0] is not None, d[0])):
         data = (text or "").encode()
         keep = [True] * len(data)
         for i in range(len(data) - LENGTH + 1):
@@ -32,14 +32,18 @@ def made_up_documents():
     for i in range(5, 120):
         docs.append((i, " ".join(draw.choice([prose(draw.randint(1, 30)), draw.choice(shared)]) for _ in range(5))))
     near = docs[4 + 20][1]
-    return docs + [(200, near), (201, near), (202, near.replace("a", "x", 1)), (203, prose(5) + near)]
+    docs += [(200, near), (201, near), (202, near.replace("a", "x", 1)), (203, prose(5) + near)]
+    alone = prose(300)
+    docs += [(204, alone), (205, alone[:900] + "x" + alone[901:])]
+    return docs + [docs[24], docs[-2], docs[-2], docs[-1]]
 
 
 def check(spark):
     docs = made_up_documents()
     frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, removed int")
-    found = {r.doc_id: bytes(r.kept) for r in remove_repeats(frame, LENGTH).collect()}
-    assert found == brute_force(docs)
+    found = [(r.doc_id, bytes(r.kept)) for r in remove_repeats(frame, LENGTH).collect()]
+    kept = brute_force(docs)
+    assert sorted(found, key=str) == sorted(((i, kept[i]) for i, _ in docs), key=str)
 
 
 def test_matches_brute_force(spark):
