@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rangekit.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 BROADCAST_ROWS = 100_000
 
 
@@ -86,3 +87,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0,
             .withColumn("__quota", F.least(quota, F.floor(F.col("__words") * F.lit(float(max_repeats)))))
             .withColumn("taken", F.when(F.col("__words") > 0, taken).otherwise(0).cast("long"))
             .drop("__source", "__shard", "__dealt", "__words", "__end", "__quota"))
+
+
+def readings(mixed: DataFrame) -> DataFrame:
+    """A row for each time that a mixture reads a document, with the words it reads as ``read``.
+
+    ``mixed`` has the columns of ``mix_sources``.  Documents that take nothing have no row.
+    """
+    whole = F.array_repeat("size", F.expr("int(taken div size)"))
+    rest = F.filter(F.array(F.col("taken") % F.col("size")), lambda words: words > 0)
+    return mixed.filter("size > 0 AND taken > 0").withColumn("read", F.explode(F.concat(whole, rest)))
+
+
+def first_words(text: Column, words: Column) -> Column:
+    """The text up to the end of its ``words``-th word, for texts that have more words."""
+    return F.array_join(F.slice(F.split(text, WORD_END, words.cast("int") + 1), F.lit(1), words.cast("int")), "")

@@ -1,19 +1,18 @@
 """Stages of the corpus pipeline: documents in, documents kept out.
 
-Every stage takes ``(spark, docs, base_dir)``.  All but the last return the
-columns they were given.
+Every stage takes ``(spark, docs, base_dir)`` and returns the columns it was given.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
 from .decontamination import find_benchmark_passages
-from .mixing import mix_sources
+from .mixing import first_words, mix_sources, readings
 from .queries import MIX_WEIGHTS, TOXIC_FROM, read, toxicity_model
 from .passages import remove_repeats
 from .simhash import simhash_groups
@@ -49,6 +48,15 @@ def whole_characters(texts: pa.Array) -> pa.Array:
     return pa.array([t.as_py().decode("utf-8", "ignore") for t in texts], pa.string())
 
 
+def with_text(rows: DataFrame, changed: Column, docs: DataFrame) -> DataFrame:
+    """The documents in ``document`` with the text in ``__left``; where it changed, ``n_chars`` follows it."""
+    document = F.col("document").withField("text", F.col("__left"))
+    if "n_chars" in docs.columns:
+        count = F.when(changed, F.char_length("__left")).otherwise(F.col("document.n_chars"))
+        document = document.withField("n_chars", count.cast(docs.schema["n_chars"].dataType))
+    return rows.select(document.alias("document")).select("document.*")
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; those with nothing left go.
 
@@ -58,11 +66,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     cut = remove_repeats(rows).filter("size(removed) = 0 OR octet_length(kept) > 0")
     changed = F.size("removed") > 0
     left = cut.withColumn("__left", F.when(changed, whole_characters("kept")).otherwise(F.col("text")))
-    document = F.col("document").withField("text", F.col("__left"))
-    if "n_chars" in docs.columns:
-        count = F.when(changed, F.char_length("__left")).otherwise(F.col("document.n_chars"))
-        document = document.withField("n_chars", count.cast(docs.schema["n_chars"].dataType))
-    return left.select(document.alias("document")).select("document.*")
+    return with_text(left, changed, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -72,5 +76,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents with the words that a weighted mixture takes from each."""
-    return mix_sources(docs, MIX_WEIGHTS, share=1.5)
+    """The documents as often as a weighted mixture reads them, each time as a row.
+
+    One document per shard may be read in part: that row has its first words only.
+    Documents that the mixture does not read go.
+    """
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
+    read = readings(mix_sources(rows, MIX_WEIGHTS, share=1.5))
+    partly = F.col("read") < F.col("size")
+    text = F.when(partly, first_words(F.col("document.text"), F.col("read"))).otherwise(F.col("document.text"))
+    return with_text(read.withColumn("__left", text), partly, docs)
