@@ -31,14 +31,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id.
+    """One document of every group of near copies: the one with the smallest id, then text hash.
 
-    Repeated rows of one id count as copies.  Rows without an id can't be told
-    apart from others and stay.
+    Rows of one id with different texts are documents of their own.  Rows without
+    an id can't be told apart from others and stay.
     """
-    groups = simhash_groups(docs.filter("doc_id IS NOT NULL"))
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    known = docs.filter("doc_id IS NOT NULL").withColumn("__row", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    first = simhash_groups(known, doc_id="__row").filter("__row = component_id").select("__row").distinct()
+    kept = known.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
     return kept.unionByName(docs.filter("doc_id IS NULL")).select(docs.columns)
 
 

@@ -31,3 +31,14 @@ def test_mix_reads_documents_as_often_as_decided(spark):
         partly += r.text != whole
         taken[r.doc_id] += len(words(r.text))
     assert partly and taken == {i: r.taken for i, r in decided.items() if r.taken}
+
+
+def test_near_copies_keep_different_texts_of_one_id(spark):
+    draw = random.Random(7)
+    one, two, three = (" ".join(f"word{draw.randrange(400)}" for _ in range(200)) for _ in range(3))
+    docs = [(1, one), (1, two), (1, two), (2, one), (3, three), (3, one), (4, three + " end"), (None, one), (None, one)]
+    frame = spark.createDataFrame([(*d, "a", None, "own") for d in docs], COLUMNS)
+    kept = stages.drop_near_copies(spark, frame, "")
+    assert kept.columns == frame.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, one), (1, two), (3, three), (None, one), (None, one)])
