@@ -25,7 +25,7 @@ from ..operators import sketches as sk
 from ..operators import warehouse as wh
 from ..operators import workflow as wf
 from ..session import scratch_path
-from ..sources.tables import Tables, load_refund_tables as _load_refund_tables
+from ..sources.tables import Tables, load_refund_tables as _load_refund_tables, table_path
 from ..streaming import jobs as st
 
 AS_OF = datetime(2024, 2, 1)
@@ -403,16 +403,30 @@ def face_value_disagreements(spark, base_dir) -> DataFrame:
 
 # ---- workflow ---------------------------------------------------------------
 
+def _written(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write each table to ``out_dir``, which has none of them yet, and return the verdicts."""
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(out_dir, name))
+    return spark.read.parquet(table_path(out_dir, "verdicts"))
+
+
 def append_request_history(spark, base_dir, as_of=AS_OF) -> DataFrame:
     """History plus one row per request with its current state."""
     t = _t(spark, base_dir)
     return wf.append_request_history(t.requests, t.request_history, as_of)
 
 
-def write_off_committed_cards(spark, base_dir, as_of=AS_OF) -> DataFrame:
-    """Write-off result per committed request."""
+def write_off_committed_cards(spark, base_dir, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write-off result per committed request.
+
+    Writes the results, the card versions to append, the ledger rows that no
+    earlier request holds, and the result of every range.
+    """
     t = _t(spark, base_dir)
-    return wf.write_off_cards(t.requests, t.request_ranges, t.cards, as_of).summary
+    off = wf.write_off_cards(t.requests, t.request_ranges, t.cards, as_of)
+    return _written(spark, out_dir or scratch_path(spark, "written-off-cards"), {
+        "verdicts": off.summary, "card_history": off.card_versions,
+        "card_ledger": off.ledger.where(F.col("code") == 0).drop("code"), "range_audit": off.audit})
 
 
 def upsert_card_ledger(spark, base_dir) -> DataFrame:
@@ -439,11 +453,17 @@ def expire_sessions(spark, base_dir, as_of=AS_OF) -> DataFrame:
         "session_id", "logon_ts", "expired", "n_staged")
 
 
-def create_refund_requests(spark, base_dir) -> DataFrame:
-    """Request creation verdict per submission, decided in seq order."""
+def create_refund_requests(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Request creation verdict per submission, decided in seq order.
+
+    Writes the verdicts and the rows to append: requests, their ranges and
+    first history rows, and new customers.
+    """
     t = _t(spark, base_dir)
-    return wf.create_requests(t.range_submissions, t.requests, t.request_ranges, t.cards, t.batches,
-                              t.fraud_cards).verdicts
+    new = wf.create_requests(t.range_submissions, t.requests, t.request_ranges, t.cards, t.batches, t.fraud_cards)
+    return _written(spark, out_dir or scratch_path(spark, "created-requests"), {
+        "verdicts": new.verdicts, "requests": new.requests, "request_ranges": new.ranges,
+        "request_history": new.history, "customers": new.customers})
 
 
 # ---- activation -------------------------------------------------------------
@@ -504,13 +524,20 @@ def close_activated_requests(spark, base_dir, as_of=AS_OF) -> DataFrame:
                                         t.request_history, as_of).closed
 
 
-def plan_card_activations(spark, base_dir) -> DataFrame:
-    """Verdict per activation command, one command per stored activation."""
+def plan_card_activations(spark, base_dir, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Verdict per activation command, one command per stored activation.
+
+    Writes the verdicts, the new queue and requests, and the rows to append to
+    the request history.
+    """
     t = _t(spark, base_dir)
     commands = t.activations.select("activation_id", "request_id", "phone", "start_ts")
     queue = t.activation_cards
-    return act.plan_card_activations(commands, t.requests, t.request_ranges, t.cards, t.activations,
-                                     queue).verdicts
+    plan = act.plan_card_activations(commands, t.requests, t.request_ranges, t.cards, t.activations, queue,
+                                     t.request_history, as_of)
+    return _written(spark, out_dir or scratch_path(spark, "planned-activations"), {
+        "verdicts": plan.verdicts, "activation_cards": plan.queue, "requests": plan.requests,
+        "request_history": plan.history_rows})
 
 
 # ---- streams ------------------------------------------------------------------
