@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from rangekit.session import scratch_path
 
+from .alignment import align_tokens, score_links
 from .decontamination import find_benchmark_passages
+from .hard_negatives import mine_hard_negatives
 from .language_model import score_texts
 from .mixing import mix_sources
 from .neighbours import nearest_vectors
+from .odd_sketches import near_copies
 from .passages import remove_repeats
 from .simhash import simhash_groups
-from .text import in_fold
+from .text import in_fold, stored
 from .token_counts import count_tokens
 from .toxicity import fit_toxicity, score_toxicity
 from .url_rules import judge_urls
@@ -105,3 +108,24 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_toxicity(documents, toxicity_model(spark, base_dir), score="score").select(
         "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh label is moved on, so that labels and vectors disagree."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    table = read(spark, base_dir, "embeddings").withColumn("label", moved)
+    return mine_hard_negatives(table, F.col("id") % 100 == 0)
+
+
+def word_pair_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word pairs."""
+    found = near_copies(read(spark, base_dir, "documents"), shingle_words=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual each link is."""
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(read(spark, base_dir, "documents").select(F.col("doc_id").cast("long"), "text"))
+    kept = stored(aligned.withColumn("groups_sha256", digest).drop("text", "groups"), "aligned-tokens")
+    return score_links(kept).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
