@@ -71,8 +71,9 @@ def token_pairs(docs: DataFrame, doc_id: str, text: str, train: Column) -> DataF
         out = []
         for one in texts:
             words = words_of(one.as_py())
-            for word in set(words) - known.keys():
-                known[word] = xxhash.xxh64_intdigest(word) - (1 << 63)
+            for word in set(words):
+                if word not in known:
+                    known[word] = xxhash.xxh64_intdigest(word) - (1 << 63)
             out.append(np.array([START, *map(known.__getitem__, words), END], np.int64))
         offsets = np.cumsum([0, *map(len, out)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int64), *out])))

@@ -75,7 +75,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0,
     shard = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(doc_id)), F.ceil(F.col("source_size") / shard_words) + 1)
     line = Window.partitionBy("__source", "__shard")
     order = line.orderBy("__dealt", doc_id, "size").rowsBetween(Window.unboundedPreceding, 0)
-    quota = F.floor(F.col("__words") * F.col("target") / F.col("source_size") / block_words + 0.5) * block_words
+    size = F.greatest("source_size", F.lit(1))  # a source may have no words at all
+    quota = F.floor(F.col("__words") * F.col("target") / size / block_words + 0.5) * block_words
     again = F.col("__quota") - F.floor(F.col("__quota") / F.col("__words")) * F.col("__words")
     begin = F.col("__end") - F.col("size")
     taken = (F.floor(F.col("__quota") / F.col("__words")) * F.col("size")

@@ -42,8 +42,8 @@ def _with_one(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
     """Ids of the vectors with the largest inner products, without the vector itself."""
     out = []
-    for at in range(0, len(vectors), 1024):
-        products = vectors[at:at + 1024] @ vectors.T
+    for at in range(0, len(vectors), 128):
+        products = vectors[at:at + 128] @ vectors.T
         products[np.arange(len(products)), np.arange(at, at + len(products))] = -np.inf
         out.append(np.argpartition(-products, degree - 1, axis=1)[:, :degree])
     return np.concatenate(out)

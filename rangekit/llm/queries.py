@@ -20,7 +20,7 @@ from .passages import remove_repeats
 from .simhash import simhash_groups
 from .text import in_fold, stored
 from .token_counts import count_tokens
-from .toxicity import fit_toxicity, score_toxicity
+from .toxicity import fit_toxicity, labelled_sample, score_toxicity
 from .url_rules import judge_urls
 from .warc import normalise_archives, read_archives, write_archives
 
@@ -99,7 +99,7 @@ def toxicity_model(spark: SparkSession, base_dir: str):
     """Toxicity model learned from the labels outside the held-out third."""
     documents = read(spark, base_dir, "documents").filter(~in_fold("doc_id", 3, 1)).select("doc_id", "text")
     labels = read(spark, base_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(documents.join(labels, "doc_id"))
+    return fit_toxicity(labelled_sample(documents, labels))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

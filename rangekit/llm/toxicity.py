@@ -133,6 +133,21 @@ def _calibrate(x: np.ndarray, y: np.ndarray, penalty: float = 0.05) -> tuple[flo
     return tuple(float(v) for v in w)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+                    max_toxic: int = 1000, max_ordinary: int = 3000, max_length: int = 20_000) -> DataFrame:
+    """Texts and labels that hold everything ``fit_toxicity`` takes from all labelled documents.
+
+    Only hashes of the texts are joined with the labels and sorted; the texts
+    themselves are read again for those few.
+    """
+    hashes = docs.filter(F.length(text) <= max_length).select(doc_id, F.xxhash64(text).alias("h"))
+    marked = hashes.join(labels.select(doc_id, label), doc_id)
+    wanted = {r.h for value, most in ((1, max_toxic), (0, max_ordinary))
+              for r in marked.filter(F.col(label) == value).select("h").distinct().orderBy("h").limit(most).collect()}
+    found = docs.filter(F.xxhash64(text).isin(list(wanted))).select(doc_id, text)
+    return found.join(labels.select(doc_id, label), doc_id).select(text, label)
+
+
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", max_toxic: int = 1000,
                  max_ordinary: int = 3000, max_length: int = 20_000) -> ToxicityModel:
     """Fit dictionaries and calibration on a bounded sample of labelled texts.
@@ -148,6 +163,12 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
                 .select(F.xxhash64(text).alias("h"), utf8(text).alias("t"))
                 .distinct().orderBy("h", "t").limit(most).collect())
         texts[value] = [bytes(r.t) for r in rows]
+    return fit_texts(texts[1], texts[0])
+
+
+def fit_texts(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
+    """Fit dictionaries and calibration on distinct texts of both classes; every third one calibrates."""
+    texts = {0: ordinary, 1: toxic}
     if min(len(texts[0]), len(texts[1])) < 3:
         share = len(texts[1]) / max(1, len(texts[0]) + len(texts[1]))
         odds = float(np.log(share / (1 - share))) if 0 < share < 1 else (30.0 if share else -30.0)
@@ -156,15 +177,16 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     common: Counter = Counter()
     for t in train[0]:
         common.update(set(words_of(t)))
-    common = b" ".join(w for w, _ in common.most_common(2000))
+    # Equal counts go by the word, so that every process takes the same ones.
+    common = b" ".join(sorted(common, key=lambda word: (-common[word], word))[:2000])
     shared = common[:SHARED_BYTES]
     # The strings found first stand last, where references to them are shortest.
     own = b"".join(reversed(typical_strings(train[1], train[0])))[-SHARED_BYTES:]
     plain = common[SHARED_BYTES:SHARED_BYTES + len(own)].rjust(len(own))
     model = ToxicityModel(shared + own, shared + plain, shared[-TAIL_BYTES:], ())
-    toxic, ordinary = model.compressors()
+    compressors = model.compressors()
     held = [(t, k) for k, v in texts.items() for i, t in enumerate(v) if i % 3 == 0]
-    x = np.array([_largest_savings(t, toxic, ordinary, model.tail) for t, _ in held])
+    x = np.array([_largest_savings(t, *compressors, model.tail) for t, _ in held])
     return ToxicityModel(model.toxic, model.ordinary, model.tail, _calibrate(x, np.array([k for _, k in held])))
 
 

@@ -1,6 +1,9 @@
 """Corpus operators against plain loops over small made-up rows."""
 
+import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import xxhash
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from rangekit.llm.decontamination import find_benchmark_passages, normalised
 from rangekit.llm.mixing import mix_sources
 from rangekit.llm.simhash import simhash_groups
-from rangekit.llm.toxicity import fit_toxicity, score_toxicity
+from rangekit.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from rangekit.llm.url_rules import judge_urls
 
 WORDS = [f"word{i}" for i in range(400)]
@@ -92,6 +95,14 @@ def test_mixture(spark):
         assert abs(sum(r.taken for r in own) - target) <= 8
 
 
+def test_mixture_with_a_source_without_words(spark):
+    rows = [(1, None, "empty"), (2, "", "empty"), (3, "one two three", "full"), (4, " ", None)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), (3.0, 1.0, 2.0), share=1.5)
+    taken = {r.doc_id: (r.source_size, r.target, r.taken) for r in found.collect()}
+    assert taken.keys() == {1, 2, 3, 4} and taken[1] == taken[2] == taken[4] == (0, 0.0, 0)
+    assert taken[3][:2] == (3, 4.5) and abs(taken[3][2] - 4.5) <= 2
+
+
 def test_url_verdicts(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     urls = {"http://Example.com/en/a?x": "example.com/en/", "http://www.example.com/en/": "www.example.com/en/",
@@ -123,3 +134,29 @@ def test_toxicity(spark):
     assert score_toxicity(frame, fit_toxicity(frame.limit(0))).filter("toxicity > 0.01").count() == 0
     copied = frame.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("copy")
     assert fit_toxicity(copied, max_toxic=50, max_ordinary=50) == fit_toxicity(frame, max_toxic=50, max_ordinary=50)
+
+
+FIT = """
+import random
+from rangekit.llm.toxicity import fit_texts
+draw = random.Random(1)
+text = lambda extra: " ".join(draw.choices([f"word{i}" for i in range(3000)] + extra, k=40)).encode()
+print(fit_texts([text(["grobblehead"] * 300) for _ in range(60)], [text([]) for _ in range(90)]))
+"""
+
+
+def test_toxicity_model_is_the_same_in_every_process():
+    """Texts are made up; an invented insult marks the toxic ones."""
+    fitted = {subprocess.run([sys.executable, "-c", FIT], env=os.environ | {"PYTHONHASHSEED": seed, "PYTHONPATH": os.pathsep.join(sys.path)},
+                             capture_output=True, text=True, check=True).stdout for seed in "123"}
+    assert len(fitted) == 1 and "grobb" in fitted.pop()
+
+
+def test_toxicity_sample_holds_what_the_model_takes(spark):
+    """Texts are made up."""
+    docs = spark.createDataFrame([(i, f"text {i // 3}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(0, 300, 2)], "doc_id long, toxic int")
+    few = labelled_sample(docs, labels, max_toxic=9, max_ordinary=20)
+    assert few.select("text").distinct().count() <= 29
+    sizes = {"max_toxic": 9, "max_ordinary": 20}
+    assert fit_toxicity(few, **sizes) == fit_toxicity(docs.join(labels, "doc_id"), **sizes)
