@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -27,7 +27,8 @@ from .text import stored, utf8, words_of
 BANDS, BAND_SAMPLES = 63, 8  # two texts at a similarity of 0.8 share no band once in 100,000 times
 SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 1024
-BLOCK = 4096  # texts of one band that a task compares with each other
+BLOCK = 4096  # sketches of one band that a task compares with each other
+COMPARED = 512  # full sets of one group that a task compares with as many others
 _random = np.random.default_rng(5)
 MASKS, FACTORS, PLACES = (_random.integers(0, 1 << 32, SAMPLES, np.uint32) | np.uint32(1) for _ in range(3))
 MIXERS = _random.integers(0, 1 << 63, (BANDS, BAND_SAMPLES), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -99,9 +100,8 @@ def sketched(docs: DataFrame, text: str, shingle_words: int) -> DataFrame:
     return docs.select("*", sketch(utf8(text)).alias("__s")).select(*docs.columns, "__s.*")
 
 
-def closest(label: np.ndarray, sketch: np.ndarray, asks: np.ndarray, most: int, bits: int) -> tuple[np.ndarray, ...]:
-    """For each text that asks, the ``most`` closest texts with other labels within ``bits``: (row, other, distance)."""
-    out = [np.empty((3, 0), np.int64)]
+def likely(label: np.ndarray, sketch: np.ndarray, asks: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Texts that ask, with texts of other labels whose sketches differ in at most ``bits``: (row, other, distance)."""
     asking = np.flatnonzero(asks)
     for at in range(0, len(asking), 64):
         rows = asking[at:at + 64]
@@ -109,23 +109,37 @@ def closest(label: np.ndarray, sketch: np.ndarray, asks: np.ndarray, most: int,
         for word in range(sketch.shape[1]):
             distance += np.bitwise_count(sketch[rows, word, None] ^ sketch[None, :, word])
         row, other = np.nonzero((distance <= bits) & (label[rows, None] != label))
-        found = distance[row, other]
-        order = np.lexsort((other, found, row))
-        row, other, found = row[order], other[order], found[order]
-        taken = np.arange(len(row)) - np.searchsorted(row, row) < most
-        out.append(np.array([rows[row], other, found])[:, taken])
-    return tuple(np.concatenate(out, axis=1))
+        yield rows[row], other, distance[row, other]
+
+
+def closest(ids: np.ndarray, label: np.ndarray, sketch: np.ndarray, asks: np.ndarray, bits: int) -> np.ndarray:
+    """The likely partner of each text that asks whose sketch is closest: (id, partner, distance)."""
+    out = [np.empty((3, 0), np.int64)]
+    for row, other, distance in likely(label, sketch, asks, bits):
+        order = np.lexsort((other, distance, row))
+        first = order[np.unique(row[order], return_index=True)[1]]
+        out.append(np.array([ids[row[first]], ids[other[first]], distance[first]]))
+    return np.concatenate(out, axis=1)
 
 
-def likely_pairs(batches: Iterator[pa.RecordBatch], most: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """``closest`` for every group of rows sorted by (key, block), as (a, b, distance)."""
+def likely_groups(ids: np.ndarray, label: np.ndarray, sketch: np.ndarray, asks: np.ndarray, bits: int) -> np.ndarray:
+    """The labels among the likely partners of each text that asks: (id, label, smallest distance)."""
+    out = [np.empty((3, 0), np.int64)]
+    for row, other, distance in likely(label, sketch, asks, bits):
+        order = np.lexsort((distance, label[other], row))
+        found = np.array([ids[row], label[other], distance])[:, order]
+        out.append(found[:, np.unique(found[:2], axis=1, return_index=True)[1]])
+    return np.concatenate(out, axis=1)
+
+
+def by_band(batches: Iterator[pa.RecordBatch], find, bits: int) -> Iterator[pa.RecordBatch]:
+    """Apply ``find`` to every group of rows sorted by (key, block)."""
     held: list[pa.RecordBatch] = []
 
-    def pairs(group: pa.Table) -> pa.RecordBatch:
+    def found(group: pa.Table) -> pa.RecordBatch:
         ids, label, asks = (group.column(c).to_numpy() for c in ("c", "label", "asks"))
         sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-        row, other, distance = closest(label, sketch, asks, most, bits)
-        return pa.RecordBatch.from_arrays(list(map(pa.array, (ids[row], ids[other], distance))), ["a", "b", "distance"])
+        return pa.RecordBatch.from_arrays(list(map(pa.array, find(ids, label, sketch, asks, bits))), ["a", "b", "distance"])
 
     last = None
     for batch in batches:
@@ -133,12 +147,12 @@ def likely_pairs(batches: Iterator[pa.RecordBatch], most: int, bits: int) -> Ite
         edges = [0, *(np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if held and tuple(keys[:, start]) != last:
-                yield pairs(pa.Table.from_batches(held))
+                yield found(pa.Table.from_batches(held))
                 held = []
             last = tuple(keys[:, start])
             held.append(batch.slice(start, end - start))
     if held:
-        yield pairs(pa.Table.from_batches(held))
+        yield found(pa.Table.from_batches(held))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -159,17 +173,31 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: i
     return pairs.join(left, "a").join(right, "b").filter(alike("left", "right")).select("a", "b")
 
 
+def first_copy(one: np.ndarray, others: list[np.ndarray], percent: int) -> int | None:
+    """Place of a set among ``others`` that is similar enough to ``one``."""
+    for at in range(0, len(others), 128):
+        part = others[at:at + 128]
+        flat, sizes = np.concatenate(part), np.array(list(map(len, part)))
+        held = one[np.minimum(np.searchsorted(one, flat), len(one) - 1)] == flat
+        shared = np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64)
+        fits = np.flatnonzero(100 * shared >= percent * (len(one) + sizes - shared))
+        if len(fits):
+            return at + int(fits[0])
+    return None
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                 percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are linked by a similarity of ``percent`` or more, also through others.
 
     Returns a row per document: its id, ``n_shingles`` and ``component_id``, the
-    smallest id in its group.  Equal sets are compared once.  Rounds of comparison
-    go on until every likely pair in a shared band is linked through others or refuted on
-    full sets; each round asks for eight times as many partners, so there are few.  Documents
-    without words, null texts among them, are linked with nothing.  Rows that repeat an
-    id are documents of their own that share its name; groups without any id have none.
+    smallest id in its group.  Equal sets are compared once.  First every set is compared in full
+    with its closest partner, which joins most copies.  Then each set that still has likely
+    partners in another group is compared with that whole group.  Documents without words, null
+    texts among them, are linked with nothing.  Rows that repeat an id are documents of
+    their own that share its name; groups without any id have none.
     """
+    bits = most_bits(percent / 100)
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     prints = stored(sketched(source.withColumn("h", F.xxhash64("text")), "text", shingle_words).drop("text"), "sketches")
     classes = stored(prints.filter("n > 0").dropDuplicates(["same"])
@@ -177,20 +205,15 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     keys = classes.select("c", F.explode("bands").alias("key"))
     several = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     bands = stored(keys.join(several, "key").join(classes.select("c", "sketch"), "c"), "shared-bands")
-    met = bands.select("c").distinct().join(classes.select("c", "id", "h"), "c")
+    met = bands.select("c").distinct().join(classes.select("c", "id", "h", "sketch"), "c")
     texts = stored(source.join(met, source["id"].eqNullSafe(met["id"]) & (F.xxhash64("text") == met["h"]))
-                   .select("c", utf8("text").alias("t")).dropDuplicates(["c"]), "met-texts")
-    links, labels, partners = None, None, 1
-    while True:
-        pairs = stored(_partners(bands, labels, partners, most_bits(percent / 100)), "likely-pairs")
-        found = stored(confirmed(pairs.filter(F.col("place") <= partners), texts, percent, shingle_words), "copies")
-        links = found if links is None else links.unionByName(found)
-        more = labels is None or pairs.filter(F.col("place") > partners).limit(1).count()
-        if labels is None or found.limit(1).count():
-            labels = connected_components(links, "a", "b")
-        if not more:
-            break
-        partners *= 8
+                   .select("c", utf8("text").alias("t"), "sketch").dropDuplicates(["c"]), "met-texts")
+    pairs = _closest_partners(bands, bits)
+    links = stored(confirmed(pairs, texts, percent, shingle_words), "copies")
+    labels = connected_components(links, "a", "b")
+    late = stored(_links_to_groups(bands, texts, labels, percent, shingle_words, bits), "late-copies")
+    if late.limit(1).count():
+        labels = connected_components(links.unionByName(late), "a", "b")
     grouped = (prints.filter("n > 0").join(classes.select("same", "c"), "same")
                .join(labels, F.col("c") == F.col("node"), "left").withColumn("root", F.coalesce("root", "c")))
     first = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -199,28 +222,66 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
             .select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), "component_id"))
 
 
-def _partners(bands: DataFrame, labels: DataFrame | None, partners: int, bits: int) -> DataFrame:
-    """Likely partners of each set in other groups, closest first as ``place``, one more than ``partners`` of them.
+def _searched(rows: DataFrame, find, bits: int) -> DataFrame:
+    return (rows.select("key", "block", "c", "label", "asks", "sketch").repartition("key", "block")
+            .sortWithinPartitions("key", "block")
+            .mapInArrow(partial(by_band, find=find, bits=bits), "a long, b long, distance long"))
+
+
+def _closest_partners(bands: DataFrame, bits: int) -> DataFrame:
+    """Each set with its closest likely partner over all bands; in a crowded band sets look within a part of it."""
+    dealt = F.pmod(F.xxhash64("c"), F.ceil(F.col("size") / BLOCK))
+    near = _searched(bands.select("key", dealt.alias("block"), "c", F.col("c").alias("label"), F.lit(True).alias("asks"),
+                                  "sketch"), closest, bits)
+    best = near.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("m"))
+    return best.select(F.least("a", "m.b").alias("a"), F.greatest("a", "m.b").alias("b")).distinct()
 
-    At first, a crowded band is split and each set looks within its own part, which
-    joins most copies.  Later only bands with several groups count: there all sets
-    outside the largest group look through every part.
+
+def _links_to_groups(bands: DataFrame, texts: DataFrame, labels: DataFrame, percent: int, shingle_words: int,
+                     bits: int) -> DataFrame:
+    """Links (a, b) between groups: for each set with likely partners in another group, one to that group if there is any.
+
+    In every band that several groups share, all sets outside the largest one look for likely
+    partners.  A set and the group it may belong to are then compared on full sets, large groups
+    in blocks.
     """
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = F.pmod(F.xxhash64("c"), blocks)
-    if labels is None:
-        rows = bands.select("key", dealt.alias("block"), "c", F.col("c").alias("label"), F.lit(True).alias("asks"), "sketch")
-    else:
-        rows = (bands.join(labels, F.col("c") == F.col("node"), "left")
-                .withColumn("label", F.coalesce("root", "c")).drop("node", "root"))
-        mixed = (rows.groupBy("key", "label").agg(F.count(F.lit(1)).alias("members")).groupBy("key")
-                 .agg(F.max(F.struct("members", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("labels"))
-                 .filter("labels > 1").select("key", "main"))
-        everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
-        rows = (rows.join(mixed, "key").withColumn("asks", F.col("label") != F.col("main"))
-                .withColumn("block", F.explode(F.when(F.col("asks"), everywhere).otherwise(F.array(dealt)))))
-    near = (rows.select("key", "block", "c", "label", "asks", "sketch").repartition("key", "block")
-            .sortWithinPartitions("key", "block")
-            .mapInArrow(partial(likely_pairs, most=partners + 1, bits=bits), "a long, b long, distance long").distinct())
-    order = Window.partitionBy("a").orderBy("distance", "b")
-    return near.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= partners + 1)
+    def grouped(rows: DataFrame) -> DataFrame:
+        return (rows.join(labels, F.col("c") == F.col("node"), "left").withColumn("label", F.coalesce("root", "c"))
+                .drop("node", "root"))
+
+    rows = grouped(bands)
+    mixed = (rows.groupBy("key", "label").agg(F.count(F.lit(1)).alias("members")).groupBy("key")
+             .agg(F.max(F.struct("members", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("labels"))
+             .filter("labels > 1").select("key", "main"))
+    parts = F.ceil(F.col("size") / BLOCK)
+    everywhere = F.sequence(F.lit(0).cast("long"), parts - 1)
+    rows = (rows.join(mixed, "key").withColumn("asks", F.col("label") != F.col("main"))
+            .withColumn("block", F.explode(F.when(F.col("asks"), everywhere).otherwise(F.array(F.pmod(F.xxhash64("c"), parts))))))
+    asked = stored(_searched(rows, likely_groups, bits).select(F.col("a").alias("c"), F.col("b").alias("label")).distinct(),
+                   "likely-groups")
+    members = grouped(texts)
+    sizes = (asked.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / COMPARED).alias("askers"))
+             .join(members.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / COMPARED).alias("members")), "label"))
+    each = lambda n: F.explode(F.sequence(F.lit(1).cast("long"), F.col(n)))
+    own = lambda n: F.pmod(F.xxhash64("c"), F.col(n)) + 1
+    left = (asked.join(sizes, "label").withColumn("i", own("askers")).withColumn("j", each("members"))
+            .join(texts, "c").select("label", "i", "j", "c", "t", "sketch"))
+    right = (members.join(sizes, "label").withColumn("j", own("members")).withColumn("i", each("askers"))
+             .select("label", "i", "j", "c", "t", "sketch"))
+
+    def compare(askers: pa.Table, group: pa.Table) -> pa.Table:
+        found = []
+        if len(askers) and len(group):
+            names = group.column("c").to_numpy()
+            sets = [shingle_set(t, shingle_words) for t in group.column("t").to_pylist()]
+            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(sets), -1)
+            for c, t, sketch in zip(*(askers.column(n).to_pylist() for n in ("c", "t", "sketch"))):
+                distance = np.bitwise_count(sketches ^ np.frombuffer(sketch, np.uint64)).sum(axis=1)
+                near = np.argsort(distance, kind="stable")[:int((distance <= bits).sum())]
+                hit = first_copy(shingle_set(t, shingle_words), [sets[i] for i in near], percent)
+                if hit is not None:
+                    found.append((c, int(names[near[hit]])))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    keys = ("label", "i", "j")
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a long, b long")

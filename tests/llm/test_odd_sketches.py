@@ -5,7 +5,8 @@ import re
 
 import numpy as np
 
-from rangekit.llm.odd_sketches import closest, differing_bits, min_samples, near_copies, odd_sketch
+from rangekit.llm import odd_sketches
+from rangekit.llm.odd_sketches import closest, differing_bits, likely_groups, min_samples, near_copies, odd_sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -71,7 +72,23 @@ def test_sketches_tell_how_many_samples_differ():
         assert abs(np.mean(bits) - differing_bits(similarity)) < 10
 
 
-def test_closest_asks_other_groups_only():
+def test_partners_are_of_other_groups():
+    ids, label, asks = np.array([10, 11, 12, 13]), np.array([7, 7, 8, 9]), np.array([True, False, True, True])
     sketch = np.array([[0], [1], [3], [255]], np.uint64)
-    found = closest(np.array([7, 7, 8, 9]), sketch, np.array([True, False, True, True]), 1, 6)
-    assert [c.tolist() for c in found] == [[0, 2, 3], [2, 1, 2], [2, 1, 6]]
+    assert closest(ids, label, sketch, asks, 6).T.tolist() == [[10, 12, 2], [12, 11, 1], [13, 12, 6]]
+    assert likely_groups(ids, label, sketch, asks, 7).T.tolist() == [[10, 8, 2], [12, 7, 1], [12, 9, 6], [13, 7, 7], [13, 8, 6]]
+
+
+def test_crowded_group_with_outsiders(spark, monkeypatch):
+    """One group is split over several blocks, and many texts are almost similar enough to it."""
+    monkeypatch.setattr(odd_sketches, "BLOCK", 16)
+    monkeypatch.setattr(odd_sketches, "COMPARED", 8)
+    draw = random.Random(9)
+    base = [f"word{i}" for i in range(80)]
+    rows = []
+    for i in range(150):
+        changed = set(draw.sample(range(80), draw.choice([1, 2, 4, 5, 6])))
+        rows.append((i, " ".join(f"new{draw.randrange(10**6)}" if k in changed else w for k, w in enumerate(base))))
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    groups = sorted(map(tuple, found.collect()))
+    assert groups == expected(rows) and 20 < len({g for *_, g in groups}) < 130
