@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import constants as K
 from ..functions.ranges import well_formed
 from ..session import cut_lineage
-from .intervals import expand_ranges, range_overlap_join, range_runs
+from .intervals import expand_ranges, overlap_summary, range_overlap_join, range_runs, smallest_others
 
 
 def active_ranges(request_ranges: DataFrame, requests: DataFrame) -> DataFrame:
@@ -22,57 +22,53 @@ def live_ranges(request_ranges: DataFrame, requests: DataFrame) -> DataFrame:
     return active_ranges(request_ranges, requests).where(well_formed())
 
 
-def _counted(ranges: DataFrame, prefix: str) -> DataFrame:
-    """Distinct ``(request_id, lo, hi)`` with their multiplicity, columns prefixed."""
-    return (ranges.where(well_formed())
-            .groupBy(F.col("request_id").alias(f"{prefix}rid"), F.col("lo").alias(f"{prefix}lo"),
-                     F.col("hi").alias(f"{prefix}hi"))
-            .agg(F.count(F.lit(1)).alias(f"{prefix}n")))
-
-
 def request_overlap_codes(live: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Per live request: 1 when two of its own ranges overlap, 2 when one overlaps
     another live request (2 wins), else 0, with the smallest witness pair.
 
     A range row never pairs with itself, but two equal rows of one request do.
     With ``requests``, every live request gets a row, code 0 if it has no pair.
+    Partners come from ``smallest_others``, so many overlapping claims form no pairs.
     """
-    a = _counted(live, "a_")
-    b = _counted(live, "b_")
-    pairs = range_overlap_join(a, b, "a_lo", "a_hi", "b_lo", "b_hi")
-    same_row = ((F.col("a_rid") == F.col("b_rid")) & (F.col("a_lo") == F.col("b_lo"))
-                & (F.col("a_hi") == F.col("b_hi")))
-    pairs = pairs.where(~same_row | (F.col("a_n") > 1))
-    kind = F.when(F.col("a_rid") == F.col("b_rid"), F.lit(1)).otherwise(F.lit(2))
-    witness = F.struct(F.col("a_lo").alias("lo"), F.col("a_hi").alias("hi"),
-                       F.col("b_rid").alias("other_request_id"), F.col("b_lo").alias("other_lo"),
-                       F.col("b_hi").alias("other_hi"))
-    pairs = pairs.select(F.col("a_rid").alias("request_id"), kind.alias("kind"), witness.alias("w"))
-    per = pairs.groupBy("request_id").agg(
-        F.max("kind").alias("code"),
-        F.min(F.when(F.col("kind") == 2, F.col("w"))).alias("w2"),
-        F.min(F.when(F.col("kind") == 1, F.col("w"))).alias("w1"))
-    per = per.select("request_id", F.col("code").cast("int"),
-                     F.when(F.col("code") == 2, F.col("w2")).otherwise(F.col("w1")).alias("w"))
+    rows = live.where(well_formed()).groupBy("request_id", "lo", "hi").agg(F.count(F.lit(1)).alias("n"))
+    bounds = [F.col("lo").alias("range_lo"), F.col("hi").alias("range_hi")]
+    # Ids start with what must differ: the request for foreign partners, the range for a request's own ones.
+    foreign = smallest_others(
+        rows.select(F.col("request_id").alias("own"), "lo", "hi"),
+        rows.select(F.col("request_id").alias("id"), *bounds))
+    itself = F.struct(F.col("lo"), F.col("hi"))
+    own = smallest_others(
+        rows.select("request_id", itself.alias("own"), "lo", "hi"),
+        rows.select("request_id", itself.alias("id"), *bounds), keys=["request_id"])
+    own = own.select("request_id", "lo", "hi", F.col("id").alias("range"))
+    repeated = rows.where("n > 1").select("request_id", "lo", "hi", itself.alias("range"))
+    within = own.unionByName(repeated).select(
+        "request_id", F.lit(1).alias("kind"),
+        F.struct("lo", "hi", F.col("request_id").alias("other_request_id"), F.col("range.lo").alias("other_lo"),
+                 F.col("range.hi").alias("other_hi")).alias("w"))
+    across = foreign.select(
+        F.col("own").alias("request_id"), F.lit(2).alias("kind"),
+        F.struct("lo", "hi", F.col("id").alias("other_request_id"), F.col("range.range_lo").alias("other_lo"),
+                 F.col("range.range_hi").alias("other_hi")).alias("w"))
+    best = within.unionByName(across).groupBy("request_id").agg(F.min(F.struct(-F.col("kind"), "w")).alias("b"))
+    per = best.select("request_id", (-F.col("b.col1")).cast("int").alias("code"), F.col("b.w").alias("w"))
     if requests is not None:
         ids = requests.where(F.col("status") != K.REQ_CANCELLED).select("request_id").distinct()
-        per = ids.join(per, "request_id", "left").withColumn(
-            "code", F.coalesce(F.col("code"), F.lit(0)).cast("int"))
+        per = ids.join(per, "request_id", "left").withColumn("code", F.coalesce(F.col("code"), F.lit(0)).cast("int"))
     return per.select("request_id", "code", "w.lo", "w.hi", "w.other_request_id", "w.other_lo", "w.other_hi")
 
 
 def reopen_conflicts(request_ranges: DataFrame, requests: DataFrame) -> DataFrame:
     """For each cancelled request, the lowest-numbered live request overlapping it now."""
-    status = requests.select("request_id", "status")
-    rr = request_ranges.where(well_formed()).join(status, "request_id")
-    cancelled = rr.where(F.col("status") == K.REQ_CANCELLED).select(
-        F.col("request_id").alias("c_rid"), F.col("lo").alias("c_lo"), F.col("hi").alias("c_hi")).distinct()
+    rr = request_ranges.where(well_formed()).join(requests.select("request_id", "status"), "request_id")
+    cancelled = rr.where(F.col("status") == K.REQ_CANCELLED).select("request_id", "lo", "hi").distinct()
     live = rr.where(F.col("status") != K.REQ_CANCELLED).select(
-        F.col("request_id").alias("l_rid"), F.col("lo").alias("l_lo"), F.col("hi").alias("l_hi")).distinct()
-    pairs = range_overlap_join(cancelled, live, "c_lo", "c_hi", "l_lo", "l_hi")
-    best = pairs.groupBy("c_rid").agg(F.min(F.struct("l_rid", "l_lo", "l_hi")).alias("b"))
-    return best.select(F.col("c_rid").alias("request_id"), F.col("b.l_rid").alias("blocking_request_id"),
-                       F.col("b.l_lo").alias("blocking_lo"), F.col("b.l_hi").alias("blocking_hi"))
+        F.col("request_id").alias("rid"), F.col("lo").alias("range_lo"), F.col("hi").alias("range_hi"))
+    met = overlap_summary(cancelled, live, "lo", "hi", "range_lo", "range_hi",
+                          first=(F.min, F.struct("rid", "range_lo", "range_hi")))
+    best = cancelled.join(met, ["lo", "hi"]).groupBy("request_id").agg(F.min("first").alias("b"))
+    return best.select("request_id", F.col("b.rid").alias("blocking_request_id"),
+                       F.col("b.range_lo").alias("blocking_lo"), F.col("b.range_hi").alias("blocking_hi"))
 
 
 def double_claimed_serials(live: DataFrame) -> DataFrame:
@@ -157,54 +153,75 @@ def sequential_admission(commands: DataFrame, live: DataFrame, order: str = "req
 
     ``commands`` has ``cmd_id`` (unique, the order key when ``order`` is
     ``cmd_id``), ``request_id``, ``lo``, ``hi`` with one row per range; a
-    command without well-formed ranges has one row with NULL bounds.  The
-    initial live set blocks every command it overlaps.  The rest are decided
-    in rounds: a command with no undecided earlier rival is accepted, and
-    every later command overlapping an accepted one is rejected, which equals
-    deciding them one at a time.  Returns ``cmd_id, code, blocking_request_id``
-    where the blocker is the smallest live or accepted request overlapping the
-    command when its turn comes.
+    command without well-formed ranges has one row with NULL bounds.  The initial live
+    set blocks every command it overlaps.  Returns
+    ``cmd_id, code, blocking_request_id`` where the blocker is the smallest live or accepted
+    request overlapping the command when its turn comes.
+
+    The rest are decided in rounds, which equals deciding them one at a time.  A command
+    without an undecided earlier rival is accepted.  One with a single such rival is decided the
+    opposite way, so chains of them are followed by doubling.  Then all that
+    overlap an accepted command are refused.  Rivals come from ``smallest_others``: commands that
+    overlap in large groups form no pairs, since no two accepted ones overlap.
+    """
+    # Equal places in the order go by the command's id.
+    cmd = commands.select("cmd_id", F.struct(F.col(order), F.col("cmd_id")).alias("turn"), "request_id", "lo", "hi")
+    ranges = cut_lineage(cmd.where(well_formed()).distinct())
+    ids = cmd.select("cmd_id", "turn", "request_id").distinct()
+    claims = live.where(well_formed()).select("request_id", F.col("lo").alias("l_lo"), F.col("hi").alias("l_hi"))
+    held = overlap_summary(ranges, claims, "lo", "hi", "l_lo", "l_hi", blocker=(F.min, F.col("request_id")))
+    blocked = ranges.join(held, ["lo", "hi"]).groupBy("turn").agg(F.min("blocker").alias("blocker"))
+    state = cut_lineage(ids.join(blocked, "turn", "left"))
+    open_turns = cut_lineage(state.where(F.col("blocker").isNull()).select("turn"))
+    accepted = None
+    while open_turns.limit(1).count():
+        left = ranges.join(open_turns, "turn", "left_semi")
+        free = cut_lineage(_settled(open_turns, left))
+        accepted = free if accepted is None else accepted.unionByName(free)
+        met = overlap_summary(left.join(free, "turn", "left_anti"), _as_claims(left.join(free, "turn", "left_semi")),
+                              "lo", "hi", "a_lo", "a_hi", turn=(F.min, F.col("a_turn")))
+        refused = left.join(met.select("lo", "hi"), ["lo", "hi"], "left_semi").select("turn")
+        open_turns = cut_lineage(open_turns.join(refused.unionByName(free), "turn", "left_anti"))
+    if accepted is None:
+        accepted = open_turns
+    winners = _as_claims(ranges.join(accepted, "turn", "left_semi"))
+    earlier = (range_overlap_join(ranges.join(accepted, "turn", "left_anti"), winners, "lo", "hi", "a_lo", "a_hi")
+               .where(F.col("a_turn") < F.col("turn")).groupBy("turn").agg(F.min("a_rid").alias("earlier")))
+    out = (state.join(earlier, "turn", "left").join(accepted.withColumn("ok", F.lit(True)), "turn", "left"))
+    code = F.when(F.col("ok"), F.lit(0)).otherwise(F.lit(K.CHANGE_REOPEN_CONFLICT)).cast("int")
+    return out.select("cmd_id", "request_id", code.alias("code"),
+                      F.when(F.col("ok").isNull(), F.least("blocker", "earlier")).alias("blocking_request_id"))
+
+
+def _as_claims(ranges: DataFrame) -> DataFrame:
+    return ranges.select(F.col("turn").alias("a_turn"), F.col("request_id").alias("a_rid"), F.col("lo").alias("a_lo"),
+                         F.col("hi").alias("a_hi"))
+
+
+def _settled(turns: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Turns accepted for certain: those without an earlier rival, and every second one along chains from them.
+
+    ``next`` points at the single earlier rival and ``flip`` says whether the decision is the
+    opposite of the one it points at; each step doubles how far the pointers reach.
     """
-    cmd = commands.select(F.col("cmd_id"), F.col(order).alias("__ord"), "request_id", "lo", "hi")
-    ranges = cmd.where(well_formed())
-    ids = cmd.select("cmd_id", "__ord", "request_id").distinct()
-    lv = _counted(live, "l_").drop("l_n")
-    base_hits = (range_overlap_join(ranges.select("cmd_id", "lo", "hi"), lv, "lo", "hi", "l_lo", "l_hi")
-                 .groupBy("cmd_id").agg(F.min("l_rid").alias("base_blocker")))
-    a = ranges.select(F.col("cmd_id").alias("a_id"), F.col("__ord").alias("a_ord"),
-                      F.col("request_id").alias("a_rid"), F.col("lo").alias("a_lo"), F.col("hi").alias("a_hi"))
-    b = ranges.select(F.col("cmd_id").alias("b_id"), F.col("__ord").alias("b_ord"),
-                      F.col("request_id").alias("b_rid"), F.col("lo").alias("b_lo"), F.col("hi").alias("b_hi"))
-    # Rival pairs: the later command b overlaps the earlier command a.
-    rivals = (range_overlap_join(a, b, "a_lo", "a_hi", "b_lo", "b_hi")
-              .where(F.col("a_ord") < F.col("b_ord"))
-              .select("a_id", "a_rid", "b_id").distinct())
-    state = (ids.join(base_hits, "cmd_id", "left")
-             .withColumn("decided", F.when(F.col("base_blocker").isNotNull(), F.lit("R")))
-             .select("cmd_id", "request_id", "decided", "base_blocker"))
-    rivals = cut_lineage(rivals.join(state.where(F.col("decided").isNull()).select(F.col("cmd_id").alias("a_id")),
-                                     "a_id", "left_semi"))
-    state = cut_lineage(state)
+    rivals = smallest_others(ranges.select(F.col("turn").alias("own"), "lo", "hi"),
+                             ranges.select(F.col("turn").alias("id"), F.col("lo").alias("range_lo"), F.col("hi").alias("range_hi")),
+                             most=2)
+    earlier = (rivals.where(F.col("id") < F.col("own")).groupBy(F.col("own").alias("turn"))
+               .agg(F.min("id").alias("one"), F.max("id").alias("other")))
+    single = F.col("one") == F.col("other")
+    known = turns.join(earlier, "turn", "left").select(
+        "turn", F.col("one").isNull().alias("free"), F.when(single, F.col("one")).alias("next"), single.alias("flip"))
+    known = cut_lineage(known.na.fill(False, ["flip"]))
     while True:
-        undecided = state.where(F.col("decided").isNull()).select("cmd_id")
-        if undecided.limit(1).count() == 0:
+        ahead = known.select(F.col("turn").alias("next"), F.col("next").alias("beyond"), F.col("flip").alias("again"))
+        moved = F.col("beyond").isNotNull()
+        step = cut_lineage(known.join(ahead, "next", "left").select(
+            "turn", "free", F.coalesce("beyond", "next").alias("next"),
+            F.when(moved, F.col("flip") != F.col("again")).otherwise(F.col("flip")).alias("flip"), moved.alias("moved")))
+        known = step.drop("moved")
+        if not step.where("moved").limit(1).count():
             break
-        open_rivals = rivals.join(undecided.withColumnRenamed("cmd_id", "a_id"), "a_id", "left_semi")
-        waiting = open_rivals.select(F.col("b_id").alias("cmd_id")).distinct()
-        accept = undecided.join(waiting, "cmd_id", "left_anti").withColumn("__acc", F.lit(True))
-        blocked = (rivals.join(accept.select(F.col("cmd_id").alias("a_id")), "a_id", "left_semi")
-                   .select(F.col("b_id").alias("cmd_id")).distinct().withColumn("__rej", F.lit(True)))
-        state = (state.join(accept, "cmd_id", "left").join(blocked, "cmd_id", "left")
-                 .withColumn("decided", F.when(F.col("decided").isNotNull(), F.col("decided"))
-                             .when(F.col("__acc"), F.lit("A"))
-                             .when(F.col("__rej"), F.lit("R")))
-                 .drop("__acc", "__rej"))
-        state = cut_lineage(state)
-    accepted = state.where(F.col("decided") == "A").select(F.col("cmd_id").alias("a_id"))
-    acc_blockers = (rivals.join(accepted, "a_id", "left_semi")
-                    .groupBy(F.col("b_id").alias("cmd_id")).agg(F.min("a_rid").alias("acc_blocker")))
-    out = state.join(acc_blockers, "cmd_id", "left")
-    code = F.when(F.col("decided") == "A", F.lit(0)).otherwise(F.lit(K.CHANGE_REOPEN_CONFLICT)).cast("int")
-    return out.select("cmd_id", "request_id", code.alias("code"),
-                      F.when(F.col("decided") == "R", F.least("base_blocker", "acc_blocker"))
-                      .alias("blocking_request_id"))
+    roots = known.where("free").select(F.col("turn").alias("next"))
+    return (known.where("free").select("turn")
+            .unionByName(known.join(roots, "next", "left_semi").where(~F.col("flip")).select("turn")))

@@ -5,11 +5,14 @@ here turns the interval test into an equi-join on *bins* of serials followed
 by the exact test, so Catalyst can shuffle or broadcast it like any hash join.
 
 Binning is multi-resolution: a range is stored at the finest level where it
-spans fewer than ``MAX_BINS`` bins, so a range of ten cards and a range of ten
-billion both explode into a few dozen rows at most.  A point is looked up once per
-level that actually holds ranges (a broadcast semi-join against the at most
-``len(LEVEL_SHIFTS)`` levels present), so each (point, range) pair is found
-exactly once and no ``distinct`` is needed.
+spans fewer than ``MAX_BINS`` bins, so a range of ten cards and one of ten
+quintillion both explode into a few dozen rows at most.  Which levels hold ranges is read
+first (at most ``N_LEVELS`` numbers), so a point is looked up there only, each
+(point, range) pair is found exactly once and no ``distinct`` is needed.  Bins of the
+wide levels can hold most points of a table; they are split further.
+
+``overlap_summary`` and ``smallest_others`` aggregate over all ranges that meet a
+range without forming pairs: both sides meet in blocks that make up a range exactly.
 
 Orderings over the whole serial line (merging runs, gaps, baskets) never use a
 window without partition: they window within bins of ``lo`` and carry the
@@ -19,24 +22,29 @@ non-empty bin and stays small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranges import col, well_formed
 
-# Bin widths are 2**shift serials, from 64 serials up to 16 Gi, sixteen times
-# wider per level; the last level is wider than the whole 10-digit serial
-# space.  Serials are dense and most ranges hold a few cards, so the finest
+# Bin widths are 2**shift serials, from 64 serials up to 2**62, sixteen times
+# wider per level, so that any range of positive longs has a level.  Serials are dense and most ranges hold a few cards, so the finest
 # bins must be narrow, or a bin collects hundreds of ranges and the join does
 # quadratic work inside it.  A range sits at the first level where it spans
 # at most MAX_BINS bins.
 BASE_SHIFT = 6
 LEVEL_STEP = 4
-N_LEVELS = 8
+N_LEVELS = 15
 LEVEL_SHIFTS = tuple(BASE_SHIFT + LEVEL_STEP * k for k in range(N_LEVELS))
 MAX_BINS = 32
+# Bins from this level on (1 Gi serials and more) are split into SPLITS parts: points are dealt to one, ranges stand in all.
+WIDE_LEVEL = 6
+SPLITS = 16
+# Blocks that make up ranges exactly grow sixteenfold per level, from single serials.
+BLOCK_STEP = 4
+BLOCK_LEVELS = 16
 # Width (as a shift) of the bins used to split whole-line orderings.
 ORDER_BIN_SHIFT = 12
 # Serials per chunk when expanding ranges into single serials.
@@ -64,43 +72,51 @@ def _bins_sql(lo: str, hi: str, level: str) -> str:
     return f"sequence(shiftright({_q(lo)}, {shift}), shiftright({_q(hi)}, {shift}))"
 
 
-def _keyed_bins(lo: str, hi: str) -> Column:
-    """Array of ``(l, b)``: the range's level and each bin it covers there."""
+def levels_in_use(ranges: DataFrame, lo: str, hi: str) -> list[int]:
+    """Levels that hold at least one of the well-formed ranges."""
+    level = F.expr(_level_sql(lo, hi)).alias("level")
+    return sorted(r.level for r in ranges.where(well_formed(lo, hi)).select(level).distinct().collect())
+
+
+def _keyed_bins_sql(lo: str, hi: str, role: int = 0) -> str:
+    """Array of ``(role, l, b, part)``: the range's level and each bin it covers there, in all parts."""
     lvl = _level_sql(lo, hi)
-    return F.expr(f"transform({_bins_sql(lo, hi, lvl)}, b -> named_struct('l', {lvl}, 'b', b))")
+    parts = f"sequence(0, IF({lvl} >= {WIDE_LEVEL}, {SPLITS - 1}, 0))"
+    return (f"flatten(transform({_bins_sql(lo, hi, lvl)}, b -> transform({parts}, "
+            f"part -> named_struct('role', {role}, 'l', {lvl}, 'b', b, 'part', part))))")
 
 
-def _point_keys_sql(point: str, role: int | None = None) -> str:
-    role_part = "" if role is None else f"'role', {role}, "
-    return ", ".join(f"named_struct({role_part}'l', {k}, 'b', shiftright({_q(point)}, {s}))"
-                     for k, s in enumerate(LEVEL_SHIFTS))
+def _point_keys_sql(point: str, levels: Sequence[int], role: int = 0) -> str:
+    """Array of the point's ``(role, l, b, part)`` at each of the levels."""
+    keys = []
+    for k in levels:
+        part = f"CAST(pmod(xxhash64({_q(point)}), {SPLITS}) AS INT)" if k >= WIDE_LEVEL else "0"
+        keys.append(f"named_struct('role', {role}, 'l', {k}, 'b', shiftright({_q(point)}, {LEVEL_SHIFTS[k]}), 'part', {part})")
+    empty = "CAST(array() AS array<struct<role: int, l: int, b: bigint, part: int>>)"
+    return f"array({', '.join(keys)})" if keys else empty
 
 
 def _range_bins(ranges: DataFrame, lo: str, hi: str, outer: bool = False) -> DataFrame:
-    """Ranges with ``__lvl`` and one row per ``__bin``.
+    """Ranges with one row per key ``__rk``.
 
-    With ``outer`` a range that is not well formed keeps one row with NULL
-    bin, which matches nothing; otherwise such ranges are dropped.
+    With ``outer`` a range that is not well formed keeps one row with a NULL
+    key, which matches nothing; otherwise such ranges are dropped.
     """
+    keys = F.expr(_keyed_bins_sql(lo, hi))
     wf = well_formed(lo, hi)
     if outer:
-        keyed = ranges.select("*", F.explode_outer(F.when(wf, _keyed_bins(lo, hi))).alias("__k"))
-    else:
-        keyed = ranges.where(wf).select("*", F.explode(_keyed_bins(lo, hi)).alias("__k"))
-    return keyed.select(*ranges.columns, F.col("__k.l").alias("__lvl"), F.col("__k.b").alias("__bin"))
+        return ranges.select("*", F.explode_outer(F.when(wf, keys)).alias("__rk"))
+    return ranges.where(wf).select("*", F.explode(keys).alias("__rk"))
 
 
-def _point_bins(points: DataFrame, point: str, levels: DataFrame) -> DataFrame:
-    """Points with one row per level present on the range side.
+def _point_bins(points: DataFrame, point: str, levels: Sequence[int]) -> DataFrame:
+    """Points with one row per level in use, keyed ``__pk``."""
+    return points.where(col(point).isNotNull()).select("*", F.explode(F.expr(_point_keys_sql(point, levels))).alias("__pk"))
 
-    ``levels`` has at most ``N_LEVELS`` rows, so broadcasting it is bounded;
-    the semi-join runs map-side, before the join's shuffle.
-    """
-    per_level = F.explode(F.expr(f"array({_point_keys_sql(point)})")).alias("__pb")
-    exploded = (points.where(col(point).isNotNull()).select("*", per_level)
-                .select(*points.columns, F.col("__pb.l").alias("__plvl"), F.col("__pb.b").alias("__pbin")))
-    present = F.broadcast(levels.select(F.col("__lvl").alias("__plvl")).where(F.col("__plvl").isNotNull()).distinct())
-    return exploded.join(present, "__plvl", "left_semi")
+
+def _same_bin() -> Column:
+    return ((F.col("__pk.l") == F.col("__rk.l")) & (F.col("__pk.b") == F.col("__rk.b"))
+            & (F.col("__pk.part") == F.col("__rk.part")))
 
 
 def point_in_range_join(points: DataFrame, ranges: DataFrame, point: str = "serial",
@@ -110,11 +126,9 @@ def point_in_range_join(points: DataFrame, ranges: DataFrame, point: str = "seri
     Ranges that are not well formed and NULL points match nothing.  A point in
     two ranges gives two rows.  Column names of the two sides must differ.
     """
-    r = _range_bins(ranges, lo, hi)
-    p = _point_bins(points, point, r.select("__lvl"))
-    cond = ((F.col("__plvl") == F.col("__lvl")) & (F.col("__pbin") == F.col("__bin"))
-            & col(point).between(col(lo), col(hi)))
-    return p.join(r, cond, "inner").drop("__plvl", "__pbin", "__lvl", "__bin")
+    p = _point_bins(points, point, levels_in_use(ranges, lo, hi))
+    cond = _same_bin() & col(point).between(col(lo), col(hi))
+    return p.join(_range_bins(ranges, lo, hi), cond, "inner").drop("__pk", "__rk")
 
 
 def per_range_aggregate(points: DataFrame, ranges: DataFrame, keys: Sequence[str],
@@ -132,9 +146,8 @@ def per_range_aggregate(points: DataFrame, ranges: DataFrame, keys: Sequence[str
     keys = list(keys)
     distinct = ranges.groupBy(*keys).agg(F.count(F.lit(1)).alias("__mult"))
     r = _range_bins(distinct, lo, hi, outer=True)
-    p = _point_bins(points, point, r.select("__lvl"))
-    cond = ((F.col("__plvl") == F.col("__lvl")) & (F.col("__pbin") == F.col("__bin"))
-            & col(point).between(col(lo), col(hi)))
+    p = _point_bins(points, point, levels_in_use(ranges, lo, hi))
+    cond = _same_bin() & col(point).between(col(lo), col(hi))
     stats = r.join(p, cond, "left").groupBy(*keys, "__mult").agg(*aggs)
     out_cols = [c for c in stats.columns if c != "__mult"]
     if keep_repeats:
@@ -142,19 +155,6 @@ def per_range_aggregate(points: DataFrame, ranges: DataFrame, keys: Sequence[str
     return stats.select(*out_cols)
 
 
-def _overlap_keys(lo: str, hi: str, point_role: int) -> Column:
-    """Join keys of one side of an overlap join, as an array of ``(role, l, b)``.
-
-    A side plays two roles: its ``lo`` is a point looked up at every level
-    (role ``point_role``), and the range itself sits in its own bins (the
-    other role).
-    """
-    lvl = _level_sql(lo, hi)
-    bins = (f"transform({_bins_sql(lo, hi, lvl)}, "
-            f"b -> named_struct('role', {1 - point_role}, 'l', {lvl}, 'b', b))")
-    return F.expr(f"concat(array({_point_keys_sql(lo, point_role)}), {bins})")
-
-
 def range_overlap_join(left: DataFrame, right: DataFrame, left_lo: str, left_hi: str,
                        right_lo: str, right_hi: str) -> DataFrame:
     """Pairs of well-formed ranges that share at least one serial.
@@ -167,17 +167,98 @@ def range_overlap_join(left: DataFrame, right: DataFrame, left_lo: str, left_hi:
     overlapping pair comes out exactly once.  Column names of the two sides
     must differ.
     """
-    lw = left.where(well_formed(left_lo, left_hi)).select(
-        "*", F.explode(_overlap_keys(left_lo, left_hi, 0)).alias("__lk"))
-    rw = right.where(well_formed(right_lo, right_hi)).select(
-        "*", F.explode(_overlap_keys(right_lo, right_hi, 1)).alias("__rk"))
-    role = F.col("__lk.role")
-    cond = ((role == F.col("__rk.role")) & (F.col("__lk.l") == F.col("__rk.l"))
-            & (F.col("__lk.b") == F.col("__rk.b"))
+    def keyed(side: DataFrame, lo: str, hi: str, point_role: int, levels: list[int], name: str) -> DataFrame:
+        keys = f"concat({_point_keys_sql(lo, levels, point_role)}, {_keyed_bins_sql(lo, hi, 1 - point_role)})"
+        return side.where(well_formed(lo, hi)).select("*", F.explode(F.expr(keys)).alias(name))
+
+    lw = keyed(left, left_lo, left_hi, 0, levels_in_use(right, right_lo, right_hi), "__pk")
+    rw = keyed(right, right_lo, right_hi, 1, levels_in_use(left, left_lo, left_hi), "__rk")
+    role = F.col("__pk.role")
+    cond = ((role == F.col("__rk.role")) & _same_bin()
             & (((role == 0) & col(left_lo).between(col(right_lo), col(right_hi)))
                | ((role == 1) & col(right_lo).between(col(left_lo), col(left_hi))
                   & (col(right_lo) != col(left_lo)))))
-    return lw.join(rw, cond, "inner").drop("__lk", "__rk")
+    return lw.join(rw, cond, "inner").drop("__pk", "__rk")
+
+
+def _top_block_level(*sides: tuple[DataFrame, str, str]) -> int:
+    """Level of the largest blocks that fit into the widest range of all sides."""
+    widest = max(rows.where(well_formed(lo, hi)).agg(F.max(col(hi) - col(lo))).first()[0] or 0 for rows, lo, hi in sides)
+    return min(BLOCK_LEVELS - 1, (int(widest) + 1).bit_length() // BLOCK_STEP)
+
+
+def _blocks_sql(lo: str, hi: str, top: int, role: int) -> str:
+    """Array of ``(role, l, b)``: the largest aligned blocks that together hold exactly the serials from lo to hi."""
+    runs = []
+    for level in range(top + 1):
+        shift = level * BLOCK_STEP
+        first, last = f"(shiftright({lo} - 1, {shift}) + 1)", f"shiftright({hi} - {(1 << shift) - 1}, {shift})"
+        if level == top:
+            bounds = [(first, last)]
+        else:  # whole blocks of the next level are left to it
+            up, wide = shift + BLOCK_STEP, 1 << BLOCK_STEP
+            next_first, next_last = f"(shiftright({lo} - 1, {up}) + 1)", f"shiftright({hi} - {(1 << up) - 1}, {up})"
+            covered = f"{next_first} <= {next_last}"
+            bounds = [(first, f"IF({covered}, {next_first} * {wide} - 1, {last})"),
+                      (f"IF({covered}, {next_last} * {wide} + {wide}, {last} + 1)", last)]
+        runs += [f"IF({a} <= {b}, transform(sequence({a}, {b}), b -> named_struct('role', {role}, 'l', {level}, 'b', b)), array())"
+                 for a, b in bounds]
+    return f"concat({', '.join(runs)})"
+
+
+def _holders_sql(point: str, top: int, role: int) -> str:
+    """Array of ``(role, l, b)``: the block of every level that holds the point."""
+    return "array(" + ", ".join(f"named_struct('role', {role}, 'l', {level}, 'b', shiftright({point}, {level * BLOCK_STEP}))"
+                                for level in range(top + 1)) + ")"
+
+
+def _meeting_blocks(queries: DataFrame, ranges: DataFrame, lo: str, hi: str, range_lo: str,
+                    range_hi: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a row per block ``__k`` in which a query meets the ranges it shares serials with, each once.
+
+    A range that holds the query's ``lo`` has exactly one block with it (role 0); any
+    other starts inside the query after ``lo``, in exactly one block of that stretch (role 1).
+    """
+    top = _top_block_level((queries, lo, hi), (ranges, range_lo, range_hi))
+    q_lo, q_hi, r_lo, r_hi = map(_q, (lo, hi, range_lo, range_hi))
+    held = F.expr(f"concat({_blocks_sql(r_lo, r_hi, top, 0)}, {_holders_sql(r_lo, top, 1)})")
+    asked = F.expr(f"concat({_holders_sql(q_lo, top, 0)}, IF({q_lo} < {q_hi}, "
+                   f"{_blocks_sql(f'({q_lo} + 1)', q_hi, top, 1)}, array()))")
+    return (queries.where(well_formed(lo, hi)).select("*", F.explode(asked).alias("__k")),
+            ranges.where(well_formed(range_lo, range_hi)).select("*", F.explode(held).alias("__k")))
+
+
+def overlap_summary(queries: DataFrame, ranges: DataFrame, lo: str, hi: str, range_lo: str, range_hi: str,
+                    **measures: tuple[Callable[[str], Column], Column]) -> DataFrame:
+    """Aggregates over all ranges that share a serial with each distinct query range, without pairs of ranges.
+
+    ``measures`` maps a name to an aggregate that can be taken in parts (``F.sum``, ``F.min``,
+    ``F.max``) and a column of ``ranges``.  Returns ``lo``, ``hi`` and the measures; queries that meet
+    nothing have no row.  Ranges are summed up per block first, so copies of a range cost no more than one.
+    """
+    asked, held = _meeting_blocks(queries.select(lo, hi).distinct(), ranges.withColumns(
+        {name: column for name, (_, column) in measures.items()}), lo, hi, range_lo, range_hi)
+    merged = [take(name).alias(name) for name, (take, _) in measures.items()]
+    return asked.join(held.groupBy("__k").agg(*merged), "__k").groupBy(lo, hi).agg(*merged)
+
+
+def smallest_others(queries: DataFrame, ranges: DataFrame, keys: Sequence[str] = (), most: int = 1) -> DataFrame:
+    """For each query, the ``most`` smallest ``id`` of ranges that share a serial with it, other than its own.
+
+    ``queries`` has ``own, lo, hi`` and ``ranges`` has ``id, range_lo, range_hi``; both have the
+    ``keys``, which must agree.  ``own`` is not among the ids found.  Returns ``keys, own, lo, hi, id``
+    and ``range``, the smallest ``(range_lo, range_hi)`` of that id that meets the query.
+    No pairs of ranges are formed: each block keeps its ``most + 1`` smallest ids.
+    """
+    asked, held = _meeting_blocks(queries.select(*keys, "own", "lo", "hi").distinct(), ranges, "lo", "hi", "range_lo", "range_hi")
+    first = Window.partitionBy(*keys, "__k").orderBy("id")
+    held = (held.groupBy(*keys, "__k", "id").agg(F.min(F.struct("range_lo", "range_hi")).alias("range"))
+            .withColumn("__place", F.row_number().over(first)).where(F.col("__place") <= most + 1).drop("__place"))
+    query = [*keys, "own", "lo", "hi"]
+    found = (asked.join(held, [*keys, "__k"]).where(~F.col("id").eqNullSafe(F.col("own")))
+             .groupBy(*query, "id").agg(F.min("range").alias("range")))
+    return (found.withColumn("__place", F.row_number().over(Window.partitionBy(*query).orderBy("id")))
+            .where(F.col("__place") <= most).drop("__place"))
 
 
 def range_containment_join(outer: DataFrame, inner: DataFrame, outer_lo: str, outer_hi: str,

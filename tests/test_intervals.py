@@ -141,3 +141,51 @@ def test_maximal_ranges_random(spark):
         if not dropped:
             want.append((s, seq, pos))
     assert got == sorted(want)
+
+
+def test_widest_range_meets_everything(spark):
+    left = spark.createDataFrame([(1, 1, 9_000_000_000_000_000_000), (2, 2**62, 2**63 - 1)], "a long, alo long, ahi long")
+    right = spark.createDataFrame([(i, i * 10**8, i * 10**8 + 5) for i in range(1, 40)] + [(99, 2**62 + 7, 2**62 + 8)],
+                                  "b long, blo long, bhi long")
+    pairs = {(r.a, r.b) for r in iv.range_overlap_join(left, right, "alo", "ahi", "blo", "bhi").collect()}
+    assert pairs == {(1, b) for b in [*range(1, 40), 99]} | {(2, 99)}
+    points = right.select(F.col("blo").alias("serial"))
+    assert iv.point_in_range_join(points, left, "serial", "alo", "ahi").count() == 41
+
+
+def test_no_bin_holds_every_row_of_a_side(spark):
+    wide = spark.createDataFrame([(1, 9_000_000_000_000_000_000)], "lo long, hi long")
+    levels = iv.levels_in_use(wide, "lo", "hi")
+    keys = F.explode(F.expr(iv._point_keys_sql("id", levels))).alias("k")
+    sizes = [r["count"] for r in spark.range(10_000).select(keys).groupBy("k").count().collect()]
+    assert len(levels) == 1 and sum(sizes) == 10_000 and max(sizes) < 1_000
+
+
+def test_summary_without_pairs_matches_brute_force(spark):
+    rng = random.Random(11)
+    for span in (400, 90_000):
+        queries, ranges = _random_ranges(rng, 120, span), _random_ranges(rng, 150, span)
+        ranges += ranges[:20] + [(500, 1, 2**62)]
+        q = spark.createDataFrame(queries, "q long, lo long, hi long")
+        r = spark.createDataFrame(ranges, "id long, range_lo long, range_hi long")
+        ok = [(i, lo, hi) for i, lo, hi in ranges if lo is not None and hi is not None and lo <= hi]
+        met = {(lo, hi): [x for x in ok if x[1] <= hi and lo <= x[2]] for _, lo, hi in queries
+               if lo is not None and hi is not None and lo <= hi}
+        found = iv.overlap_summary(q, r, "lo", "hi", "range_lo", "range_hi", n=(F.sum, F.lit(1)),
+                                   first=(F.min, F.struct("id", "range_lo")))
+        assert {(x.lo, x.hi): (x.n, tuple(x.first)) for x in found.collect()} == {
+            k: (len(v), min(v)[:2]) for k, v in met.items() if v}
+        others = iv.smallest_others(q.withColumnRenamed("q", "own"), r, most=2).collect()
+        wanted = {(own, lo, hi, i) for own, lo, hi in queries if (lo, hi) in met
+                  for i in sorted({x[0] for x in met[lo, hi]} - {own})[:2]}
+        assert {(x.own, x.lo, x.hi, x.id) for x in others} == wanted
+        assert all(tuple(x.range) == min(m[1:] for m in met[x.lo, x.hi] if m[0] == x.id) for x in others)
+
+
+def test_copies_of_a_range_form_no_pairs(spark):
+    copies = spark.range(100_000).select(F.col("id"), F.lit(70).alias("range_lo"), F.lit(75).alias("range_hi"))
+    queries = copies.select(F.col("id").alias("own"), F.lit(75).alias("lo"), F.lit(90).alias("hi"))
+    found = iv.overlap_summary(queries, copies, "lo", "hi", "range_lo", "range_hi", n=(F.sum, F.lit(1)))
+    assert [tuple(r) for r in found.collect()] == [(75, 90, 100_000)]
+    others = iv.smallest_others(queries, copies)
+    assert others.groupBy("id").count().orderBy("id").collect() == [(0, 99_999), (1, 1)]

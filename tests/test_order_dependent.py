@@ -134,3 +134,19 @@ def test_clusters_on_a_long_chain(spark):
     df = spark.createDataFrame(ranges, "request_id long, lo long, hi long")
     got = {r.request_id: (r.cluster_id, r.cluster_size) for r in cf.request_conflict_clusters(df).collect()}
     assert got == {rid: (1, 60) for rid in range(1, 61)}
+
+
+def test_long_chain_is_settled_by_doubling(spark, monkeypatch):
+    # Each command overlaps only the one before it, so every second one is admitted.
+    rounds = []
+    settle = cf._settled
+    monkeypatch.setattr(cf, "_settled", lambda *a: rounds.append(1) or settle(*a))
+    commands = [(i, [(i * 10, i * 10 + 12)]) for i in range(1, 1001)]
+    got = _run_admission(spark, commands, [])
+    assert got == _admit_one_at_a_time(commands, []) and len(rounds) == 1
+
+
+def test_crowd_of_equal_commands(spark):
+    commands = [(i, [(5, 9)]) for i in range(1, 3001)]
+    got = _run_admission(spark, commands, [(9000, 20, 30)])
+    assert got[1] == (0, None) and {got[i] for i in range(2, 3001)} == {(30011, 1)}
