@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from .. import constants as K
 from ..functions.ranges import range_size, well_formed
 from ..functions.values import date_lit, ts_lit
-from .cards import card_face_value, resolve_cards
+from .cards import card_face_value, resolve_cards, unique_cards
 from .conflicts import sequential_admission
 from .intervals import expand_ranges, range_overlap_join
 from .parsing import parse_range_lists
@@ -51,30 +51,21 @@ class WriteOff:
 
 
 def write_off_cards(requests: DataFrame, request_ranges: DataFrame, cards: DataFrame, as_of,
-                    actor: int | None = None, revert: bool = False,
-                    command_status: int = K.REQ_COMMITTED) -> WriteOff:
-    """Write off (or, with ``revert``, restore) the cards of every request in ``command_status``.
+                    actor: int | None = None) -> WriteOff:
+    """Write off the cards of every committed request.
 
     Serials of well-formed ranges are resolved to the one card holding them
     (a serial in two ranges counts twice).  ``total`` serials, ``already`` on
-    target before the change, ``on_target`` after it.  Writing off, every
-    resolved card ends defective or stays archived; restoring, every resolved
-    card leaves status 10 for the status of its previous version, carried here
-    as sold.  Codes: 50901 no well-formed range, 50915 (50916 restoring) a
-    shortfall, else 0.  Cards that needed no change get no new version.
+    target before the change, ``on_target`` after it: every resolved card ends defective or
+    stays archived.  Codes: 50901 no well-formed range, 50915 a shortfall, else 0.
+    Cards that needed no change get no new version.
     """
-    cmds = requests.where(F.col("status") == command_status).select("request_id")
+    cmds = requests.where(F.col("status") == K.REQ_COMMITTED).select("request_id")
     rr = request_ranges.join(cmds, "request_id", "left_semi").where(well_formed())
     serials = expand_ranges(rr.select("request_id", "lo", "hi"))
-    resolved = resolve_cards(serials, cards).withColumn("__known", F.col("card_id") != 0)
-    if revert:
-        done = F.col("status") != K.CARD_DEFECTIVE
-        target = F.lit(K.CARD_SOLD).cast("long")
-        short = K.WRITE_OFF_RESTORE_SHORT
-    else:
-        done = F.col("status") == K.CARD_DEFECTIVE
-        target = F.lit(K.CARD_DEFECTIVE).cast("long")
-        short = K.WRITE_OFF_SHORT
+    # Every table to write needs the cards: they are looked up once.
+    resolved = cut_lineage(resolve_cards(serials, cards).withColumn("__known", F.col("card_id") != 0))
+    done = F.col("status") == K.CARD_DEFECTIVE
     stats = resolved.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("__known") & done).alias("already"),
@@ -84,26 +75,88 @@ def write_off_cards(requests: DataFrame, request_ranges: DataFrame, cards: DataF
         "request_id", F.coalesce("total", zero).alias("total"), F.coalesce("already", zero).alias("already"),
         F.coalesce("on_target", zero).alias("on_target"))
     code = (F.when(F.col("total") == 0, F.lit(K.WRITE_OFF_NO_RANGES))
-            .when(F.col("on_target") < F.col("total"), F.lit(short))
+            .when(F.col("on_target") < F.col("total"), F.lit(K.WRITE_OFF_SHORT))
             .otherwise(F.lit(0))).cast("int")
     summary = summary.withColumn("code", code)
 
     known = resolved.where("__known").select("request_id", "card_id", "serial", "status").distinct()
-    keep_archived = F.col("status") == K.CARD_ARCHIVED
-    changing = known.where(~done & ~(keep_archived if not revert else F.lit(False)))
+    archived = F.col("status") == K.CARD_ARCHIVED
+    defective = F.lit(K.CARD_DEFECTIVE).cast("long")
     current = cards.select("card_id", F.col("version").alias("__v"), F.col("user_id").alias("__u"))
     user = F.lit(actor).cast("long") if actor is not None else F.col("__u")
-    versions = (changing.select("card_id").distinct().join(current, "card_id")
-                .select("card_id", (F.col("__v") + 1).alias("version"), target.alias("status"),
+    versions = (known.where(~done & ~archived).select("card_id").distinct().join(current, "card_id")
+                .select("card_id", (F.col("__v") + 1).alias("version"), defective.alias("status"),
                         ts_lit(as_of).alias("start_ts"), F.lit(None).cast("timestamp_ntz").alias("end_ts"),
                         user.alias("user_id")))
-    after = F.when(keep_archived & F.lit(not revert), F.col("status")).otherwise(target)
-    updates = known.select("request_id", "card_id", "serial", after.alias("status"))
-    ledger = upsert_card_ledger(updates)
-    audit = (rr.select("request_id", "lo", "hi").distinct()
-             .join(summary.select("request_id", "code"), "request_id")
-             .select("request_id", "lo", "hi", "code"))
-    return WriteOff(summary=summary, card_versions=versions, ledger=ledger, audit=audit)
+    updates = known.select("request_id", "card_id", "serial", F.when(archived, F.col("status")).otherwise(defective).alias("status"))
+    return WriteOff(summary=summary, card_versions=versions, ledger=upsert_card_ledger(updates), audit=_range_audit(rr, summary))
+
+
+def _range_audit(ranges: DataFrame, codes: DataFrame) -> DataFrame:
+    return (ranges.select("request_id", "lo", "hi").distinct()
+            .join(codes.select("request_id", "code").distinct(), "request_id").select("request_id", "lo", "hi", "code"))
+
+
+def unresolved_requests(commands: DataFrame, request_ranges: DataFrame, cards: DataFrame) -> DataFrame:
+    """Requests of ``commands`` whose cards can't all be written off: no range, or a serial without exactly one card."""
+    ranges = request_ranges.join(commands, "request_id", "left_semi").where(well_formed()).select("request_id", "lo", "hi")
+    found = resolve_cards(expand_ranges(ranges), cards).groupBy("request_id").agg(F.min("card_id").alias("least"))
+    return (commands.select("request_id").distinct().join(found, "request_id", "left")
+            .where(F.coalesce("least", F.lit(0)) == 0).select("request_id"))
+
+
+def restored_serials(commands: DataFrame, request_ranges: DataFrame, cards: DataFrame,
+                     card_history: DataFrame) -> DataFrame:
+    """What restoring the written-off cards of each request in ``commands`` gives, per serial.
+
+    A defective card gets the status of its highest version below the current one, gaps in the
+    numbering allowed; all others keep their status.  Returns ``request_id, serial, card_id, version,
+    user_id, old_status, new_status, code``: 50916 on all rows of a request that has a card without
+    such a status, and one row with 50901 for a request without any well-formed range.
+    """
+    ranges = request_ranges.join(commands, "request_id", "left_semi").where(well_formed()).select("request_id", "lo", "hi")
+    serials = expand_ranges(ranges).select("request_id", "serial").distinct()
+    found = serials.join(unique_cards(cards, "card_id", "status", "version", "user_id", within=serials), "serial", "left")
+    none = F.col("card_id").isNull()
+    zero = F.lit(0).cast("long")
+    found = found.select("request_id", "serial", F.when(none, zero).otherwise(F.col("card_id")).alias("card_id"), "version",
+                         "user_id", F.when(none, zero).otherwise(F.col("status")).alias("old_status"))
+    defective = found.where(F.col("old_status") == K.CARD_DEFECTIVE).select("card_id", F.col("version").alias("__now")).distinct()
+    earlier = (card_history.select("card_id", "version", "status").join(defective, "card_id")
+               .where(F.col("version") < F.col("__now")).groupBy("card_id").agg(F.max_by("status", "version").alias("__before")))
+    status = F.when(F.col("old_status") == K.CARD_DEFECTIVE, F.coalesce("__before", "old_status")).otherwise(F.col("old_status"))
+    listed = found.join(earlier, "card_id", "left").withColumn("new_status", status).drop("__before")
+    stuck = F.max(F.coalesce(F.col("new_status") == K.CARD_DEFECTIVE, F.lit(False)))
+    codes = listed.groupBy("request_id").agg(F.when(stuck, K.WRITE_OFF_RESTORE_SHORT).otherwise(0).alias("__code"))
+    return (commands.select("request_id").distinct().join(codes, "request_id", "left").join(listed, "request_id", "left")
+            .select("request_id", "serial", "card_id", "version", "user_id", "old_status", "new_status",
+                    F.coalesce("__code", F.lit(K.WRITE_OFF_NO_RANGES)).cast("int").alias("code")))
+
+
+@dataclass
+class Restoration:
+    listing: DataFrame       # request_id, serial, card_id, old_status, new_status, code
+    card_versions: DataFrame  # one per restored card
+    ledger: DataFrame        # request_id, card_id, serial, status, committed, code
+    audit: DataFrame         # per range results
+
+
+def restore_cards(commands: DataFrame, request_ranges: DataFrame, cards: DataFrame, card_history: DataFrame, as_of,
+                  actor: int | None = None) -> Restoration:
+    """Give the written-off cards of each request in ``commands`` their previous status back.
+
+    Requests with a non-zero code (see ``restored_serials``) change nothing.
+    """
+    listed = cut_lineage(restored_serials(commands, request_ranges, cards, card_history))
+    ready = listed.where((F.col("code") == 0) & (F.col("card_id") != 0))
+    user = F.lit(actor).cast("long") if actor is not None else F.col("user_id")
+    versions = (ready.where(F.col("old_status") == K.CARD_DEFECTIVE)
+                .select("card_id", (F.col("version") + 1).alias("version"), F.col("new_status").alias("status"),
+                        ts_lit(as_of).alias("start_ts"), F.lit(None).cast("timestamp_ntz").alias("end_ts"),
+                        user.alias("user_id")).distinct())
+    ledger = upsert_card_ledger(ready.select("request_id", "card_id", "serial", F.col("new_status").alias("status")))
+    ranges = request_ranges.where(well_formed())
+    return Restoration(listed.drop("version", "user_id"), versions, ledger, _range_audit(ranges, listed))
 
 
 def upsert_card_ledger(updates: DataFrame) -> DataFrame:
@@ -343,142 +396,3 @@ def audit_events(verdicts: DataFrame, submissions: DataFrame) -> DataFrame:
     return (asked.unionByName(result)
             .select("submission_id", F.col("pos").cast("int"), "user_id", F.col("action").cast("int"),
                     "session", F.col("code").cast("int"), "note"))
-
-
-@dataclass
-class Changes:
-    verdicts: DataFrame      # request_id, seq, old_status, new_status, code, applied
-    requests: DataFrame      # the requests table after the applied changes
-    history_rows: DataFrame  # one new history row per applied change
-    card_versions: DataFrame  # new card versions from write-offs and restores
-    ledger_drop: DataFrame   # request ids whose ledger rows are deleted (cancelled requests)
-
-
-def validate_changes(changes: DataFrame, requests: DataFrame, transitions: DataFrame, flags: DataFrame,
-                     request_ranges: DataFrame) -> DataFrame:
-    """Merge each patch with its request and give the first failing rule.
-
-    ``changes`` has ``request_id, seq, actor`` and the patch columns
-    ``bank_id, bank_account, person_account, payment_type, status``; NULL, -1
-    (bank) and ``?`` (accounts) keep the stored value, and so does 0 for
-    payment type and status.  ``flags`` is ``role_flags`` of the actors.  A
-    request with several patches takes its earliest one per run; the others
-    wait (code NULL).  Reopening (leaving 400) is decided in ``seq`` order,
-    each reopened request blocking later ones.
-    """
-    first = changes.groupBy("request_id").agg(F.min("seq").alias("seq"))
-    cmd = changes.join(first, ["request_id", "seq"], "left")
-    cur = requests.select("request_id", F.col("bank_id").alias("o_bank"), F.col("bank_account").alias("o_bacc"),
-                          F.col("person_account").alias("o_pacc"), F.col("payment_type").alias("o_pay"),
-                          F.col("status").alias("o_status"), F.lit(True).alias("__exists"))
-    j = (cmd.join(cur, "request_id", "left")
-         .join(flags.withColumnRenamed("actor", "__actor"), F.col("actor") == F.col("__actor"), "left"))
-    def keep(new, old, *skip):
-        return F.when(new.isNull() | new.isin(*skip), old).otherwise(new)
-
-    n_bank = keep(F.col("bank_id"), F.col("o_bank"), -1)
-    n_bacc = keep(F.col("bank_account"), F.col("o_bacc"), "?")
-    n_pacc = keep(F.col("person_account"), F.col("o_pacc"), "?")
-    n_pay = keep(F.col("payment_type"), F.col("o_pay"), 0)
-    n_status = keep(F.col("status"), F.col("o_status"), 0)
-    j = j.select("*", n_bank.alias("n_bank"), n_bacc.alias("n_bacc"), n_pacc.alias("n_pacc"),
-                 n_pay.alias("n_pay"), n_status.alias("n_status"))
-    edges = transitions.select(F.col("old_status").alias("o_status"), F.col("new_status").alias("n_status"),
-                               F.lit(True).alias("__edge")).distinct()
-    j = j.join(edges, ["o_status", "n_status"], "left")
-    def role(r):
-        return F.coalesce(F.col(f"is_{r}"), F.lit(False))
-
-    def same(a, b):
-        return a.eqNullSafe(b)
-
-    old, new = F.col("o_status"), F.col("n_status")
-    unchanged = (same(F.col("n_bank"), F.col("o_bank")) & same(F.col("n_bacc"), F.col("o_bacc"))
-                 & same(F.col("n_pacc"), F.col("o_pacc")) & same(F.col("n_pay"), F.col("o_pay"))
-                 & same(F.col("status"), old))
-    it_override = role("it") & old.isin(K.REQ_COMMITTED, K.REQ_CANCELLED) & new.isin(K.REQ_ACCEPTED, K.REQ_IN_PROGRESS)
-    moves = old != new
-    code = (F.when(F.col("seq").isNull(), F.lit(None))
-            .when(F.col("__exists").isNull(), F.lit(K.CHANGE_NO_REQUEST))
-            .when(unchanged, F.lit(K.CHANGE_NOTHING))
-            .when((old == K.REQ_CANCELLED) & (new == K.REQ_CANCELLED), F.lit(K.CHANGE_STILL_CANCELLED))
-            .when(~moves & (old != K.REQ_ACCEPTED), F.lit(K.CHANGE_SAME_STATUS))
-            .when((F.col("n_pay") == K.PAY_CASH) & (new == K.REQ_IN_PROGRESS), F.lit(K.CHANGE_CASH_IN_PROGRESS))
-            .when((F.col("n_pay") == K.PAY_BANK) & (F.col("n_bank") == 0), F.lit(K.CHANGE_NO_BANK))
-            .when((F.col("n_pay") == K.PAY_BANK) & F.col("n_bacc").isNotNull()
-                  & (F.length(F.trim(F.col("n_bacc"))) != K.BANK_ACCOUNT_LENGTH), F.lit(K.CHANGE_BAD_ACCOUNT))
-            .when(moves & F.col("__edge").isNull() & ~it_override, F.lit(K.CHANGE_NO_EDGE))
-            .when((((old == K.REQ_ACCEPTED) & (new == K.REQ_APPROVED)) | ((old == K.REQ_APPROVED) & (new == K.REQ_ACCEPTED)))
-                  & ~role("security"), F.lit(K.CHANGE_NEEDS_SECURITY))
-            .when(moves & (new == K.REQ_IN_PROGRESS) & ~role("finance"), F.lit(K.CHANGE_NEEDS_FINANCE))
-            .when(moves & (new == K.REQ_COMMITTED) & ~(role("sales") | role("finance")),
-                  F.lit(K.CHANGE_NEEDS_SALES_OR_FINANCE))
-            .when(moves & (old == K.REQ_COMMITTED) & ~role("sales"), F.lit(K.CHANGE_NEEDS_SALES))
-            .otherwise(F.lit(0))).cast("int")
-    v = j.select("request_id", "seq", "actor", F.col("o_status").alias("old_status"),
-                 F.col("n_status").alias("new_status"), "n_bank", "n_bacc", "n_pacc", "n_pay", code.alias("code"))
-    # Reopening: admitted in seq order against the live ranges.
-    reopen = v.where((F.col("code") == 0) & (F.col("old_status") == K.REQ_CANCELLED)
-                     & (F.col("new_status") != K.REQ_CANCELLED))
-    rr = request_ranges.where(well_formed()).select("request_id", "lo", "hi")
-    cmd_ranges = reopen.select("request_id", "seq").join(rr, "request_id", "left")
-    cmd_ranges = cmd_ranges.select(F.col("request_id").alias("cmd_id"), "seq", "request_id", "lo", "hi")
-    live = (rr.join(requests.where(F.col("status") != K.REQ_CANCELLED).select("request_id"), "request_id",
-                    "left_semi"))
-    admitted = sequential_admission(cmd_ranges, live, order="seq").select(
-        F.col("cmd_id").alias("request_id"), F.col("code").alias("__reopen"))
-    v = v.join(admitted, "request_id", "left")
-    return v.withColumn("code", F.when(F.col("__reopen") == K.CHANGE_REOPEN_CONFLICT, F.col("__reopen"))
-                        .otherwise(F.col("code")).cast("int")).drop("__reopen")
-
-
-def apply_changes(verdicts: DataFrame, requests: DataFrame, request_ranges: DataFrame, cards: DataFrame,
-                  history: DataFrame, as_of, actor_ids: DataFrame | None = None) -> Changes:
-    """Apply what ``validate_changes`` accepted.
-
-    Entering 300 writes the request's cards off and leaving 300 restores
-    them; a shortfall gives 30051 or 30052 and leaves the request unchanged.
-    Applied changes get a history row (by the actor's user id when
-    ``actor_ids`` maps ``actor`` to ``user_id``); entering 400 drops the
-    request's ledger rows.
-    """
-    ok = verdicts.where(F.col("code") == 0)
-    entering = ok.where((F.col("new_status") == K.REQ_COMMITTED) & (F.col("old_status") != K.REQ_COMMITTED))
-    leaving = ok.where((F.col("old_status") == K.REQ_COMMITTED) & (F.col("new_status") != K.REQ_COMMITTED))
-    def marker(df):
-        return df.select("request_id", F.lit(K.REQ_COMMITTED).cast("long").alias("status"))
-
-    off = write_off_cards(marker(entering), request_ranges, cards, as_of)
-    back = write_off_cards(marker(leaving), request_ranges, cards, as_of, revert=True)
-    failed = (off.summary.where(F.col("code") != 0).select("request_id", F.lit(K.CHANGE_WRITE_OFF_FAILED).alias("__f"))
-              .unionByName(back.summary.where(F.col("code") != 0)
-                           .select("request_id", F.lit(K.CHANGE_RESTORE_FAILED).alias("__f"))))
-    v = verdicts.join(failed, "request_id", "left")
-    v = v.withColumn("code", F.when((F.col("code") == 0) & F.col("__f").isNotNull(), F.col("__f"))
-                     .otherwise(F.col("code")).cast("int")).drop("__f")
-    v = v.withColumn("applied", F.coalesce(F.col("code") == 0, F.lit(False)))
-    applied = v.where("applied").select("request_id", "n_bank", "n_bacc", "n_pacc", "n_pay", "new_status", "actor")
-    new_reqs = (requests.join(applied, "request_id", "left")
-                .select("request_id", "customer_id",
-                        F.coalesce("n_bank", "bank_id").alias("bank_id"),
-                        F.when(F.col("new_status").isNotNull(), F.col("n_bacc")).otherwise(F.col("bank_account"))
-                        .alias("bank_account"),
-                        F.when(F.col("new_status").isNotNull(), F.col("n_pacc")).otherwise(F.col("person_account"))
-                        .alias("person_account"),
-                        F.coalesce("new_status", "status").alias("status"),
-                        F.coalesce("n_pay", "payment_type").alias("payment_type")))
-    changed = new_reqs.join(applied.select("request_id", "actor"), "request_id")
-    rows = history_rows_for(changed.drop("actor"), history, as_of)
-    if actor_ids is not None:
-        ids = changed.select("request_id", "actor").join(actor_ids, "actor", "left").select(
-            "request_id", F.col("user_id").alias("__uid"))
-        rows = rows.join(ids, "request_id", "left").withColumn(
-            "user_id", F.coalesce("__uid", "user_id")).drop("__uid")
-    ok_ids = v.where("applied").select("request_id")
-    versions = (off.card_versions.unionByName(back.card_versions)
-                .join(off.ledger.unionByName(back.ledger).join(ok_ids, "request_id", "left_semi")
-                      .select("card_id").distinct(), "card_id", "left_semi"))
-    drop = v.where(F.col("applied") & (F.col("new_status") == K.REQ_CANCELLED)).select("request_id")
-    return Changes(verdicts=v.select("request_id", "seq", "actor", "old_status", "new_status", "code", "applied"),
-                   requests=new_reqs, history_rows=rows.select(*HISTORY_COLUMNS), card_versions=versions,
-                   ledger_drop=drop)

@@ -429,6 +429,20 @@ def write_off_committed_cards(spark, base_dir, as_of=AS_OF, out_dir: str | None
         "card_ledger": off.ledger.where(F.col("code") == 0).drop("code"), "range_audit": off.audit})
 
 
+def restore_written_off_cards(spark, base_dir, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Previous status of every card that a committed request gives back.
+
+    Writes the listing, the card versions to append, the ledger rows and the
+    result of every range.
+    """
+    t = _t(spark, base_dir)
+    committed = t.requests.where(F.col("status") == K.REQ_COMMITTED).select("request_id")
+    back = wf.restore_cards(committed, t.request_ranges, t.cards, t.card_history, as_of)
+    return _written(spark, out_dir or scratch_path(spark, "restored-cards"), {
+        "card_history": back.card_versions, "card_ledger": back.ledger.where(F.col("code") == 0).drop("code"),
+        "range_audit": back.audit, "verdicts": back.listing})
+
+
 def upsert_card_ledger(spark, base_dir) -> DataFrame:
     """Card ledger built request by request, with refused conflicts."""
     t = _t(spark, base_dir)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from rangekit import constants as K
 from rangekit.operators import activation as act
 from rangekit.operators import cards as cd
+from rangekit.operators import changes as ch
 from rangekit.operators import eligibility as el
 from rangekit.operators import lookups as lk
 from rangekit.operators import parsing as ps
@@ -121,7 +122,7 @@ def test_it_may_skip_an_edge_but_not_leave_commit_without_sales(spark):
     flags = lk.role_flags(changes, members)
     edges = spark.createDataFrame([(150, 300)], "old_status long, new_status long")
     ranges = frame(spark, "request_ranges", [])
-    v = wf.validate_changes(changes, requests, edges, flags, ranges).first()
+    v = ch.validate_changes(changes, requests, edges, flags, ranges).first()
     assert v.code == K.CHANGE_NEEDS_SALES
 
 
