@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import constants as K
 from ..functions.ranges import well_formed
 from ..session import cut_lineage
-from .intervals import expand_ranges, overlap_summary, range_overlap_join, range_runs, smallest_others
+from .intervals import expand_ranges, merge_ranges, overlap_summary, range_overlap_join, range_runs, smallest_others
 
 
 def active_ranges(request_ranges: DataFrame, requests: DataFrame) -> DataFrame:
@@ -105,6 +105,20 @@ def claimed_coverage(live: DataFrame) -> DataFrame:
         F.countDistinct("request_id").alias("n_requests"))
 
 
+def claimed_stock_conflicts(live: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Per request and distinct warehouse range that share serials: how many, the first and the last.
+
+    A request's ranges are merged first, so a serial in two of them counts once.
+    """
+    claims = merge_ranges(live, keys=["request_id"])
+    stock = warehouse.where(well_formed()).select(F.col("lo").alias("stock_lo"), F.col("hi").alias("stock_hi")).distinct()
+    first, last = F.greatest("run_lo", "stock_lo"), F.least("run_hi", "stock_hi")
+    return (range_overlap_join(claims, stock, "run_lo", "run_hi", "stock_lo", "stock_hi")
+            .groupBy("request_id", "stock_lo", "stock_hi")
+            .agg(F.sum(last - first + 1).alias("n_serials"), F.min(first).alias("first_serial"),
+                 F.max(last).alias("last_serial")))
+
+
 def request_conflict_clusters(live: DataFrame) -> DataFrame:
     """Connected components of live requests linked by shared serials.
 

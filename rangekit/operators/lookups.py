@@ -111,7 +111,7 @@ def customer_lookup(probes: DataFrame, subscriptions: DataFrame, phones: DataFra
     ``as_of`` (``start_ts <= as_of <= end_ts - 1 s``); its client's name parts
     in ``lang_id`` are pivoted into surname, first name and patronymic.  With
     none or several, a probe whose ``customer_id`` is a known local customer
-    falls back to it (source ``local``); otherwise code 3.
+    falls back to it and its names (source ``local``); otherwise code 3.
     """
     from ..functions.values import ts_lit
     asof = ts_lit(as_of)
@@ -128,7 +128,10 @@ def customer_lookup(probes: DataFrame, subscriptions: DataFrame, phones: DataFra
     billing = (single.join(clients, "client_id", "left").join(pivot, "person_id", "left")
                .select("__phone", "subscriber_id", "client_id", "b_surname", "b_first_name", "b_patronymic",
                        F.col("passport").alias("b_passport"), F.col("address").alias("b_address")))
-    local = customers.select(F.col("customer_id").alias("__cid"), F.lit(True).alias("__local")).distinct()
+    details = ("surname", "first_name", "patronymic", "passport", "address")
+    known = [F.col(c) if c in customers.columns else F.lit(None).cast("string").alias(c) for c in details]
+    local = (customers.select(F.col("customer_id").alias("__cid"), F.struct(*known).alias("__own"))
+             .groupBy("__cid").agg(F.max("__own").alias("__own")).withColumn("__local", F.lit(True)))
     j = (probes.withColumn("__phone", F.trim("phone")).join(billing, "__phone", "left")
          .join(local, F.col("customer_id") == F.col("__cid"), "left"))
     from_billing = F.col("subscriber_id").isNotNull()
@@ -137,6 +140,4 @@ def customer_lookup(probes: DataFrame, subscriptions: DataFrame, phones: DataFra
                     F.when(source.isNull(), F.lit(3)).otherwise(F.lit(0)).cast("int").alias("code"),
                     "subscriber_id", F.when(~from_billing & F.col("__local").isNotNull(), F.col("customer_id"))
                     .alias("customer_id"),
-                    F.col("b_surname").alias("surname"), F.col("b_first_name").alias("first_name"),
-                    F.col("b_patronymic").alias("patronymic"), F.col("b_passport").alias("passport"),
-                    F.col("b_address").alias("address"))
+                    *[F.when(from_billing, F.col(f"b_{c}")).otherwise(F.col(f"__own.{c}")).alias(c) for c in details])

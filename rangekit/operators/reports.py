@@ -292,3 +292,34 @@ def face_value_disagreements(cards: DataFrame, batches: DataFrame, fraud: DataFr
         "batch_id", "price", F.coalesce("n_card_mismatch", zero).alias("n_card_mismatch"),
         F.coalesce("n_fraud_mismatch", zero).alias("n_fraud_mismatch"))
     return out.where((F.col("n_card_mismatch") > 0) | (F.col("n_fraud_mismatch") > 0))
+
+
+def daily_status_balance(history: DataFrame, requests: DataFrame, request_ranges: DataFrame) -> DataFrame:
+    """Requests, cards and money in each status at the end of every day from the first to the last of the history.
+
+    A request's status on a day is that of its largest ``history_id`` written up to then.  Each
+    request is reduced to its changes of status; their sums per day and status are small and
+    are added up over the days.
+    """
+    daily = (history.groupBy("request_id", F.to_date("ts").alias("day"))
+             .agg(F.max(F.struct("history_id", "status")).alias("last")))
+    by_day = Window.partitionBy("request_id").orderBy("day")
+    daily = daily.withColumn("now", F.max("last").over(by_day)["status"]).withColumn("before", F.lag("now").over(by_day))
+    moves = daily.where(~F.col("now").eqNullSafe(F.col("before")))
+    totals = request_totals(requests, request_ranges).select("request_id", "n_cards", "amount")
+    moves = moves.join(totals, "request_id", "left").na.fill(0, ["n_cards", "amount"])
+    measures = {"n_requests": F.lit(1), "n_cards": F.col("n_cards"), "amount": F.col("amount")}
+
+    def counted(status: str, sign: int) -> DataFrame:
+        return moves.where(F.col(status).isNotNull()).select(
+            "day", F.col(status).alias("status"), *[(sign * c).cast("long").alias(name) for name, c in measures.items()])
+
+    sums = (counted("now", 1).unionByName(counted("before", -1)).groupBy("day", "status")
+            .agg(*[F.sum(name).alias(name) for name in measures]))
+    end = history.agg(F.max(F.to_date("ts"))).first()[0]
+    days = sums.groupBy("status").agg(F.min("day").alias("start")).select(
+        "status", F.explode(F.sequence("start", F.lit(end).cast("date"))).alias("day"))
+    so_far = Window.partitionBy("status").orderBy("day")
+    return (days.join(sums, ["status", "day"], "left")
+            .select("day", "status", *[F.sum(name).over(so_far).alias(name) for name in measures])
+            .where("n_requests > 0"))

@@ -13,7 +13,7 @@ from ..functions.ranges import range_size, well_formed
 from ..functions.values import date_lit, ts_lit
 from .cards import card_face_value, resolve_cards, unique_cards
 from .conflicts import sequential_admission
-from .intervals import expand_ranges, range_overlap_join
+from .intervals import expand_ranges, overlap_summary, range_overlap_join
 from .parsing import parse_range_lists
 from ..session import cut_lineage
 
@@ -269,7 +269,8 @@ class Creation:
 
 
 def create_requests(submissions: DataFrame, requests: DataFrame, request_ranges: DataFrame,
-                    cards: DataFrame, batches: DataFrame, fraud: DataFrame) -> Creation:
+                    cards: DataFrame, batches: DataFrame, fraud: DataFrame,
+                    actor_ids: DataFrame | None = None) -> Creation:
     """Turn submissions, in ``seq`` order, into requests or rejection codes.
 
     Static rules (token syntax, own overlaps, account, bank, face value) are
@@ -277,6 +278,8 @@ def create_requests(submissions: DataFrame, requests: DataFrame, request_ranges:
     are accepted depends on earlier acceptances, so that part runs as
     sequential admission against the live ranges.  Codes are then assigned
     token by token against the live ranges plus the ranges accepted earlier.
+    First history rows carry the submitting user, found by login in ``actor_ids``
+    (``actor, user_id``).
     """
     subs = submissions
     # The parsed tokens feed every rule and the admission rounds; materialise
@@ -295,7 +298,7 @@ def create_requests(submissions: DataFrame, requests: DataFrame, request_ranges:
     first_serials = ok_tokens.select(F.col("lo").alias("serial")).distinct()
     values = card_face_value(first_serials, cards, batches, fraud).select(
         F.col("serial").alias("lo"), F.col("face_value"))
-    priced = ok_tokens.join(values, "lo", "left")
+    priced = cut_lineage(ok_tokens.join(values, "lo", "left"))
     unpriced = (priced.where(F.coalesce(F.col("face_value"), F.lit(-1)) < 1).select("submission_id").distinct()
                 .withColumn("__unpriced", F.lit(True)))
     bad_tokens = (tokens.where(F.col("code") != K.PARSE_OK).select("submission_id").distinct()
@@ -323,15 +326,13 @@ def create_requests(submissions: DataFrame, requests: DataFrame, request_ranges:
     admitted = sequential_admission(cmd_rows, live, order="seq")
     accepted = admitted.where(F.col("code") == 0).select(F.col("cmd_id").alias("submission_id"))
     # Codes: first failing token against live ranges plus earlier accepted ones.
-    acc_ranges = (ok_tokens.join(accepted, "submission_id", "left_semi")
-                  .select(F.col("submission_id").alias("x_sub"), F.col("seq").alias("x_seq"),
-                          F.col("lo").alias("x_lo"), F.col("hi").alias("x_hi")))
-    tok = ok_tokens.select("submission_id", "seq", "pos", "lo", "hi")
-    hit_acc = (range_overlap_join(tok, acc_ranges, "lo", "hi", "x_lo", "x_hi")
-               .where(F.col("x_seq") < F.col("seq")).select("submission_id", "pos"))
-    lv = live.select(F.col("lo").alias("l_lo"), F.col("hi").alias("l_hi")).distinct()
-    hit_live = range_overlap_join(tok, lv, "lo", "hi", "l_lo", "l_hi").select("submission_id", "pos")
-    conflict_tokens = hit_acc.unionByName(hit_live).distinct().withColumn("__conf", F.lit(True))
+    # Live ranges count as claimed before every submission.
+    claims = (ok_tokens.join(accepted, "submission_id", "left_semi").select("seq", "lo", "hi")
+              .unionByName(live.select(F.lit(None).cast("long").alias("seq"), "lo", "hi"))
+              .select(F.coalesce("seq", F.lit(-(1 << 63))).alias("x_seq"), F.col("lo").alias("x_lo"), F.col("hi").alias("x_hi")))
+    first_claim = overlap_summary(ok_tokens, claims, "lo", "hi", "x_lo", "x_hi", first=(F.min, F.col("x_seq")))
+    conflict_tokens = (ok_tokens.join(first_claim, ["lo", "hi"]).where(F.col("first") < F.col("seq"))
+                       .select("submission_id", "pos").distinct().withColumn("__conf", F.lit(True)))
     tcode = (tokens.join(conflict_tokens, ["submission_id", "pos"], "left")
              .withColumn("__tc", F.when(F.col("code") != 0, F.col("code"))
                          .when(F.col("__conf").isNotNull(), F.lit(K.CREATE_OVERLAPS_LIVE)))
@@ -347,10 +348,11 @@ def create_requests(submissions: DataFrame, requests: DataFrame, request_ranges:
             .otherwise(F.lit(0))).cast("int")
     sizes = ok_tokens.groupBy("submission_id").agg(F.count(F.lit(1)).cast("int").alias("__nr"),
                                                    F.sum(range_size()).alias("__nc"))
-    verdicts = (j.withColumn("code", code).join(sizes, "submission_id", "left")
-                .select("submission_id", "code",
-                        F.when(F.col("code") == 0, F.col("__nr")).alias("n_ranges"),
-                        F.when(F.col("code") == 0, F.col("__nc")).alias("n_cards")))
+    # All tables to write follow from the verdicts.
+    verdicts = cut_lineage(j.withColumn("code", code).join(sizes, "submission_id", "left")
+                           .select("submission_id", "code",
+                                   F.when(F.col("code") == 0, F.col("__nr")).alias("n_ranges"),
+                                   F.when(F.col("code") == 0, F.col("__nc")).alias("n_cards")))
 
     ok = verdicts.where(F.col("code") == 0).select("submission_id")
     new_subs = base.join(ok, "submission_id", "left_semi")
@@ -365,8 +367,14 @@ def create_requests(submissions: DataFrame, requests: DataFrame, request_ranges:
                                    F.lit(K.REQ_ACCEPTED).cast("long").alias("status"), "payment_type")
     new_ranges = (priced.join(numbered.select("submission_id", "request_id"), "submission_id")
                   .select("request_id", "lo", "hi", "face_value"))
+    # Without a directory a user's id comes from the login, the same for every spelling of it.
+    acting_user = F.shiftrightunsigned(F.xxhash64(F.upper(F.trim("actor"))), 1)
+    if actor_ids is not None:
+        named = actor_ids.groupBy(F.upper(F.trim("actor")).alias("__login")).agg(F.min("user_id").alias("__user"))
+        numbered = numbered.join(named, F.upper(F.trim("actor")) == F.col("__login"), "left")
+        acting_user = F.coalesce("__user", acting_user)
     new_history = numbered.select(F.lit(1).cast("long").alias("history_id"), "request_id",
-                                  F.lit(None).cast("long").alias("user_id"), F.col("ts"), "bank_id",
+                                  acting_user.alias("user_id"), F.col("ts"), "bank_id",
                                   "bank_account", "person_account",
                                   F.lit(K.REQ_ACCEPTED).cast("long").alias("status"), "payment_type")
     customers = (numbered.join(subs.where(F.col("customer_id") == 0).select("submission_id"), "submission_id",

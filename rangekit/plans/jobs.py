@@ -25,7 +25,7 @@ from ..operators import sketches as sk
 from ..operators import warehouse as wh
 from ..operators import workflow as wf
 from ..session import scratch_path
-from ..sources.tables import Tables, load_refund_tables as _load_refund_tables, table_path
+from ..sources.tables import Tables, append_new_rows, load_refund_tables as _load_refund_tables, table_path
 from ..streaming import jobs as st
 
 AS_OF = datetime(2024, 2, 1)
@@ -56,25 +56,38 @@ def normalize_ranges(spark, base_dir) -> DataFrame:
     return ps.normalize_ranges(cands).select("submission_id", "pos", "lo", "hi", "size", "label", "code")
 
 
-def check_ranges_full(t: Tables) -> DataFrame:
+def check_ranges_full(t: Tables, kept: list | None = None) -> DataFrame:
     """Verdict of every submitted range with all diagnostic columns."""
     cands = ps.submission_candidates(parsed_submissions(t))
     live = cf.active_ranges(t.request_ranges, t.requests)
-    return el.check_ranges(cands, t.cards, t.fraud_cards, t.card_history, t.batches, live, t.warehouse_ranges)
+    return el.check_ranges(cands, t.cards, t.fraud_cards, t.card_history, t.batches, live, t.warehouse_ranges, kept=kept)
 
 
 CHECK_COLUMNS = ("submission_id", "pos", "lo", "hi", "size", "code", "action", "n_cards", "amount")
+AUDIT_KEY = ("submission_id", "pos", "action")
 
 
-def check_ranges(spark, base_dir) -> DataFrame:
-    """Range check: one verdict per submitted range."""
-    return check_ranges_full(_t(spark, base_dir)).select(*CHECK_COLUMNS)
+def check_ranges(spark, base_dir, out_dir: str | None = None, log_path: str | None = None) -> DataFrame:
+    """Range check: one verdict per submitted range.
 
+    Writes the verdicts, with a flag for ranges that touch warehouse stock, and
+    appends what was asked and answered to the audit log at ``log_path``.
+    """
+    t, kept = _t(spark, base_dir), []
+    out_dir = out_dir or scratch_path(spark, "range-check")
+    verdicts = _written(spark, out_dir, {"verdicts": check_ranges_full(t, kept).select(*CHECK_COLUMNS, "warehouse_flag")})
+    for frame in kept:
+        frame.unpersist()
+    append_new_rows(wf.audit_events(verdicts, t.range_submissions), log_path or table_path(out_dir, "audit_log"), AUDIT_KEY)
+    return verdicts.select(*CHECK_COLUMNS)
 
-def audit_events(spark, base_dir) -> DataFrame:
-    """Audit rows for every range-check verdict."""
-    t = _t(spark, base_dir)
-    return wf.audit_events(check_ranges_full(t).select(*CHECK_COLUMNS), t.range_submissions)
+
+def audit_events(spark, base_dir, log_path: str | None = None) -> DataFrame:
+    """Audit rows for every range-check verdict, appended to the log at ``log_path`` unless it has them."""
+    out_dir = scratch_path(spark, "audited-ranges")
+    log_path = log_path or table_path(out_dir, "audit_log")
+    verdicts = check_ranges(spark, base_dir, out_dir, log_path)
+    return wf.audit_events(verdicts, _t(spark, base_dir).range_submissions)
 
 
 # ---- card lookups -----------------------------------------------------------
@@ -108,10 +121,11 @@ def sold_then_defective(spark, base_dir) -> DataFrame:
     return cd.sold_then_defective(t.cards, t.card_history)
 
 
-def refresh_refundable_defects(spark, base_dir) -> DataFrame:
-    """Snapshot of refundable defective cards."""
+def refresh_refundable_defects(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Snapshot of refundable defective cards, written anew."""
     t = _t(spark, base_dir)
-    return cd.refundable_defects(t.cards, t.card_history, t.fraud_cards)
+    return _written(spark, out_dir or scratch_path(spark, "refundable-defects"), {
+        "verdicts": cd.refundable_defects(t.cards, t.card_history, t.fraud_cards)})
 
 
 # ---- per-range profiles -----------------------------------------------------
@@ -247,6 +261,12 @@ def claimed_coverage(spark, base_dir) -> DataFrame:
     return cf.claimed_coverage(cf.live_ranges(t.request_ranges, t.requests))
 
 
+def claimed_stock_conflicts(spark, base_dir) -> DataFrame:
+    """Live claims on serials still recorded in warehouse stock."""
+    t = _t(spark, base_dir)
+    return cf.claimed_stock_conflicts(cf.live_ranges(t.request_ranges, t.requests), t.warehouse_ranges)
+
+
 def double_claimed_serials(spark, base_dir) -> DataFrame:
     """Serials claimed by two or more live requests."""
     t = _t(spark, base_dir)
@@ -281,10 +301,11 @@ def warehouse_status_mismatch(spark, base_dir, expected: int = K.CARD_IN_STOCK)
     return wh.warehouse_status_mismatch(t.warehouse_ranges, t.cards, expected)
 
 
-def warehouse_status_audit(spark, base_dir) -> DataFrame:
-    """Cards per numbered warehouse range and status."""
+def warehouse_status_audit(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Cards per numbered warehouse range and status, written as a new audit table."""
     t = _t(spark, base_dir)
-    return wh.warehouse_status_audit(t.warehouse_ranges, t.cards)
+    return _written(spark, out_dir or scratch_path(spark, "warehouse-audit"), {
+        "verdicts": wh.warehouse_status_audit(t.warehouse_ranges, t.cards)})
 
 
 def stock_outside_warehouse(spark, base_dir, stock_status: int = K.CARD_IN_STOCK) -> DataFrame:
@@ -366,6 +387,12 @@ def monthly_write_off_money(spark, base_dir) -> DataFrame:
     return rp.monthly_write_off_money(t.request_history, t.request_ranges)
 
 
+def daily_status_balance(spark, base_dir) -> DataFrame:
+    """Requests, cards and money in each status at the end of every day."""
+    t = _t(spark, base_dir)
+    return rp.daily_status_balance(t.request_history, t.requests, t.request_ranges)
+
+
 def request_status_durations(spark, base_dir) -> DataFrame:
     """Time spent per status, from history ordered by id."""
     return rp.request_status_durations(_t(spark, base_dir).request_history)
@@ -404,8 +431,11 @@ def face_value_disagreements(spark, base_dir) -> DataFrame:
 # ---- workflow ---------------------------------------------------------------
 
 def _written(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Write each table to ``out_dir``, which has none of them yet, and return the verdicts."""
-    for name, rows in tables.items():
+    """Write each table to ``out_dir``, which has none of them yet, and return the verdicts.
+
+    The verdicts come last, so that a folder with verdicts is complete.
+    """
+    for name, rows in sorted(tables.items(), key=lambda table: table[0] == "verdicts"):
         rows.write.parquet(table_path(out_dir, name))
     return spark.read.parquet(table_path(out_dir, "verdicts"))
 
@@ -443,10 +473,16 @@ def restore_written_off_cards(spark, base_dir, as_of=AS_OF, out_dir: str | None
         "range_audit": back.audit, "verdicts": back.listing})
 
 
-def upsert_card_ledger(spark, base_dir) -> DataFrame:
-    """Card ledger built request by request, with refused conflicts."""
+def upsert_card_ledger(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """Card ledger built request by request, with refused conflicts.
+
+    Writes all updates with their codes, and the ledger that the accepted ones make up.
+    """
     t = _t(spark, base_dir)
-    return wf.ledger_from_ranges(t.requests, t.request_ranges, t.cards)
+    out_dir = out_dir or scratch_path(spark, "card-ledger")
+    updates = _written(spark, out_dir, {"verdicts": wf.ledger_from_ranges(t.requests, t.request_ranges, t.cards)})
+    updates.where(F.col("code") == 0).drop("code").write.parquet(table_path(out_dir, "card_ledger"))
+    return updates
 
 
 def _selections(t: Tables) -> DataFrame:
@@ -459,12 +495,19 @@ def stage_session_ranges(spark, base_dir) -> DataFrame:
     return wf.stage_session_ranges(_selections(_t(spark, base_dir)))
 
 
-def expire_sessions(spark, base_dir, as_of=AS_OF) -> DataFrame:
-    """Sessions past retention, and the staged ranges still usable."""
+def expire_sessions(spark, base_dir, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Sessions past retention, and the staged ranges still usable.
+
+    Writes the sessions, and the staged ranges and baskets (``draft_ranges``) that remain.
+    """
     t = _t(spark, base_dir)
     staged = wf.stage_session_ranges(_selections(t))
-    return wf.expire_sessions(wf.session_logons(t.range_submissions), staged, as_of).select(
+    sessions = wf.expire_sessions(wf.session_logons(t.range_submissions), staged, as_of).select(
         "session_id", "logon_ts", "expired", "n_staged")
+    current = sessions.where(~F.col("expired")).select("session_id")
+    return _written(spark, out_dir or scratch_path(spark, "sessions"), {
+        "verdicts": sessions, "staged_ranges": staged.join(current, "session_id", "left_semi"),
+        "draft_ranges": maximal_session_ranges(spark, base_dir).join(current, "session_id", "left_semi")})
 
 
 def create_refund_requests(spark, base_dir, out_dir: str | None = None) -> DataFrame:
@@ -525,17 +568,39 @@ def lease_backlog(spark, base_dir, as_of=AS_OF) -> DataFrame:
     return act.lease_backlog(t.activations, t.activation_cards, as_of)
 
 
-def lease_activation_batch(spark, base_dir, as_of=AS_OF, n: int = K.LEASE_BATCH_DEFAULT) -> DataFrame:
-    """Next batch of ready cards for the activation service."""
+def lease_activation_batch(spark, base_dir, as_of=AS_OF, n: int = K.LEASE_BATCH_DEFAULT,
+                           out_dir: str | None = None) -> DataFrame:
+    """Next batch of ready cards for the activation service; writes it and the queue stamped with its lease."""
     t = _t(spark, base_dir)
-    return act.lease_activation_batch(t.activation_cards, t.activations, t.cards, as_of, n).batch
+    lease = act.lease_activation_batch(t.activation_cards, t.activations, t.cards, as_of, n)
+    return _written(spark, out_dir or scratch_path(spark, "leased-batch"), {
+        "verdicts": lease.batch, "activation_cards": lease.queue})
+
 
+def lease_all_activations(spark, base_dir, as_of=None, n: int = K.LEASE_BATCH_DEFAULT,
+                          out_dir: str | None = None) -> DataFrame:
+    """Next ready cards of every waiting activation at once; writes them and the queue stamped with their leases.
 
-def close_activated_requests(spark, base_dir, as_of=AS_OF) -> DataFrame:
-    """Requests whose cards are all activated, closed."""
+    ``as_of`` is by default the time of the latest lease in the queue.
+    """
+    t = _t(spark, base_dir)
+    as_of = as_of or t.activation_cards.agg(F.max("leased_ts")).first()[0] or AS_OF
+    lease = act.lease_all_activations(t.activation_cards, t.activations, t.cards, as_of, n)
+    return _written(spark, out_dir or scratch_path(spark, "leased-cards"), {
+        "verdicts": lease.batch, "activation_cards": lease.queue})
+
+
+def close_activated_requests(spark, base_dir, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Requests whose cards are all activated, closed.
+
+    Writes them, the new activations and requests, and the history rows to append.
+    """
     t = _t(spark, base_dir)
-    return act.close_activated_requests(t.activations, t.activation_cards, t.request_ranges, t.requests,
-                                        t.request_history, as_of).closed
+    done = act.close_activated_requests(t.activations, t.activation_cards, t.request_ranges, t.requests,
+                                        t.request_history, as_of)
+    return _written(spark, out_dir or scratch_path(spark, "closed-requests"), {
+        "verdicts": done.closed, "activations": done.activations, "requests": done.requests,
+        "request_history": done.history_rows})
 
 
 def plan_card_activations(spark, base_dir, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:

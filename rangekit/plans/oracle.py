@@ -749,6 +749,55 @@ SELECT batch_id, count(*) AS n_cards,
 FROM cards WHERE batch_id IS NOT NULL GROUP BY batch_id HAVING count(*) >= 1000"""
 
 
+DAILY_STATUS_BALANCE_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(min(CAST(ts AS DATE)), max(CAST(ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+              FROM request_history),
+spent AS (SELECT request_id, sum(hi - lo + 1) AS n_cards, sum((hi - lo + 1) * face_value) AS amount
+          FROM request_ranges WHERE request_id IN (SELECT request_id FROM requests) GROUP BY 1),
+now AS (SELECT d.day, h.request_id, max_by(h.status, h.history_id) AS status
+        FROM days d JOIN request_history h ON CAST(h.ts AS DATE) <= d.day GROUP BY 1, 2)
+SELECT day, status, count(*) AS n_requests, CAST(coalesce(sum(n_cards), 0) AS BIGINT) AS n_cards,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount
+FROM now LEFT JOIN spent USING (request_id) GROUP BY 1, 2"""
+
+CLAIMED_STOCK_CONFLICTS_SQL = """
+WITH stock AS (SELECT DISTINCT lo, hi FROM warehouse_ranges WHERE lo <= hi),
+claimed AS (SELECT DISTINCT r.request_id, s.lo AS stock_lo, s.hi AS stock_hi,
+                   unnest(range(greatest(r.lo, s.lo), least(r.hi, s.hi) + 1)) AS serial
+            FROM request_ranges r JOIN requests q ON q.request_id = r.request_id AND q.status <> 400
+            JOIN stock s ON r.lo <= r.hi AND r.lo <= s.hi AND s.lo <= r.hi)
+SELECT request_id, stock_lo, stock_hi, count(*) AS n_serials, min(serial) AS first_serial, max(serial) AS last_serial
+FROM claimed GROUP BY 1, 2, 3"""
+
+RESTORE_WRITTEN_OFF_CARDS_SQL = _with(_UNIQUE_CARDS, """
+ser AS (SELECT DISTINCT q.request_id, unnest(range(r.lo, r.hi + 1)) AS serial
+        FROM requests q JOIN request_ranges r ON r.request_id = q.request_id AND r.lo <= r.hi WHERE q.status = 300),
+found AS (SELECT s.request_id, s.serial, c.card_id, c.status, c.version
+          FROM ser s LEFT JOIN one_card o ON o.serial = s.serial LEFT JOIN cards c ON c.card_id = o.card_id),
+res AS (SELECT f.request_id, f.serial, coalesce(f.card_id, 0) AS card_id,
+               CASE WHEN f.card_id IS NULL THEN 0 ELSE f.status END AS old_status,
+               CASE WHEN f.card_id IS NULL THEN 0 WHEN f.status = 10 THEN coalesce(
+                 (SELECT max_by(h.status, h.version) FROM card_history h
+                  WHERE h.card_id = f.card_id AND h.version < f.version), 10) ELSE f.status END AS new_status
+        FROM found f)
+""") + """
+SELECT q.request_id, r.serial, r.card_id, r.old_status, r.new_status,
+       CASE WHEN r.serial IS NULL THEN 50901
+            WHEN bool_or(coalesce(r.new_status, 0) = 10) OVER (PARTITION BY q.request_id) THEN 50916 ELSE 0 END AS code
+FROM requests q LEFT JOIN res r ON r.request_id = q.request_id WHERE q.status = 300"""
+
+LEASE_ALL_ACTIVATIONS_SQL = _with(_UNIQUE_CARDS, """
+poll AS (SELECT max(leased_ts) AS as_of FROM activation_cards),
+ready AS (SELECT DISTINCT c.activation_id, c.serial, c.card_id FROM activation_cards c, poll
+          WHERE c.result_code IS NULL AND c.result_message IS NULL
+            AND (c.leased_ts IS NULL OR c.leased_ts < poll.as_of - INTERVAL 30 SECONDS)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY activation_id ORDER BY serial, card_id) AS place FROM ready)
+""") + """
+SELECT p.activation_id, a.phone, CASE WHEN o.serial IS NULL THEN '0' ELSE o.pin END AS pin, p.serial, p.card_id
+FROM placed p JOIN activations a ON a.activation_id = p.activation_id AND a.phone IS NOT NULL
+LEFT JOIN one_card o ON o.serial = p.serial WHERE p.place <= 10"""
+
+
 def _blank_count_sql() -> str:
     from ..sources.schemas import SCHEMAS
     from pyspark.sql.types import StringType

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def append_new_rows(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Append rows to a log whose keys it doesn't have yet, so that a repeated run adds nothing."""
+    spark = rows.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        rows = rows.join(spark.read.parquet(path).select(*key), list(key), "left_anti").select(rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def check_columns(spark: SparkSession, base_dir: str, name: str) -> None:
     """Fail unless the stored table exists and has every declared column."""
     stored = set(spark.read.parquet(table_path(base_dir, name)).columns)

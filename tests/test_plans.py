@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rangekit.plans import jobs
+from rangekit.sources.tables import Tables
 
 # Jobs that run actions while planning (rounds, streams, model fits, scalar bounds) are covered elsewhere.
 EAGER = {"create_refund_requests", "sequential_reopen_admission", "request_conflict_clusters", "load_refund_tables",
@@ -27,7 +28,8 @@ def test_no_nested_loops_or_python(spark, sf_small, name):
 
 
 def test_card_scan_reads_only_needed_columns(spark, sf_small):
-    plan = _formatted(spark, jobs.check_ranges(spark, sf_small))
+    plan = _formatted(spark, jobs.check_ranges_full(Tables(spark, sf_small)).select(*jobs.CHECK_COLUMNS))
+    assert "cards.parquet" in plan
     card_schemas = [s for s in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan) if "serial" in s and "pin" in s]
     assert card_schemas == []
     totals = _formatted(spark, jobs.request_totals(spark, sf_small))
