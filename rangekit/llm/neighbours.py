@@ -9,6 +9,7 @@ compared with it exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,6 +108,25 @@ def fit_router(vectors: np.ndarray, parts: int, degree: int = 20, steps: int = 3
     return Router(weights, int(np.quantile(place, reach, method="higher")) + 1)
 
 
+def router_from(sample: DataFrame, parts: int) -> Router:
+    """``fit_router`` on a table of vectors ``v``, in one task, so that the driver holds only the result.
+
+    Every partition gets at least 64 of the sample's vectors.
+    """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = pa.chunked_array([batch.column(0) for batch in batches], pa.list_(pa.float64()))
+        matrix = _matrix(vectors) if len(vectors) else np.zeros((0, 1))
+        router = fit_router(matrix, max(1, min(parts, len(vectors) // 64)))
+        yield pa.RecordBatch.from_arrays([pa.array([router.weights.tobytes()]), pa.array([router.weights.shape[1]]),
+                                          pa.array([router.probes])], ["weights", "parts", "probes"])
+
+    plain = sample.select(F.col("v").cast("array<double>")).coalesce(1)
+    found = plain.mapInArrow(fit, "weights binary, parts long, probes long").first()
+    if found is None:
+        return Router(np.zeros((1, 1)), 1)
+    return Router(np.frombuffer(found.weights).reshape(-1, found.parts), found.probes)
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -152,10 +172,8 @@ def nearest_vectors(table: DataFrame, is_query, k: int = 20, vec_id: str = "vec_
     rows = cut_lineage(usable_vectors(table, vec_id, vector))
     ranked = rows.withColumn("r", F.row_number().over(Window.partitionBy("v").orderBy("id"))).filter(F.col("r") <= k + 1)
     vectors = ranked.groupBy("v").agg(F.collect_list("id").alias("ids"))
-    picked = vectors.select("v").orderBy(F.xxhash64("v"), "v").limit(max_sample).toArrow().column("v")
-    sample = _matrix(picked) if len(picked) else np.zeros((0, 1))
-    parts = max(1, min(max(8, rows.count() // partition_rows), len(sample) // 64))
-    router = fit_router(sample, parts)
+    sample = vectors.select("v").orderBy(F.xxhash64("v"), "v").limit(max_sample)
+    router = router_from(sample, max(8, rows.count() // partition_rows))
 
     @arrow_udf("array<int>")
     def route(batch: pa.Array) -> pa.Array:

@@ -113,10 +113,15 @@ def likely(label: np.ndarray, sketch: np.ndarray, asks: np.ndarray, bits: int) -
 
 
 def closest(ids: np.ndarray, label: np.ndarray, sketch: np.ndarray, asks: np.ndarray, bits: int) -> np.ndarray:
-    """The likely partner of each text that asks whose sketch is closest: (id, partner, distance)."""
+    """A likely partner of each text that asks: (id, partner, distance).
+
+    It is the one with the closest sketch.  Partners within half of ``bits`` count as equally
+    close, at distance zero, and the smallest id is taken: copies then meet in few hubs, not in chains.
+    """
     out = [np.empty((3, 0), np.int64)]
     for row, other, distance in likely(label, sketch, asks, bits):
-        order = np.lexsort((other, distance, row))
+        distance = np.where(2 * distance <= bits, 0, distance)
+        order = np.lexsort((ids[other], distance, row))
         first = order[np.unique(row[order], return_index=True)[1]]
         out.append(np.array([ids[row[first]], ids[other[first]], distance[first]]))
     return np.concatenate(out, axis=1)
@@ -212,10 +217,15 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     links = stored(confirmed(pairs, texts, percent, shingle_words), "copies")
     labels = connected_components(links, "a", "b")
     late = stored(_links_to_groups(bands, texts, labels, percent, shingle_words, bits), "late-copies")
-    if late.limit(1).count():
-        labels = connected_components(links.unionByName(late), "a", "b")
+    # Late links join whole groups, so only their roots are connected again.
+    for end in ("a", "b"):
+        late = (late.join(labels, F.col(end) == F.col("node"), "left").withColumn(end, F.coalesce("root", end))
+                .select("a", "b"))
+    joined = connected_components(late, "a", "b").select(
+        F.col("node").alias("old_root"), F.col("root").alias("new_root"))
     grouped = (prints.filter("n > 0").join(classes.select("same", "c"), "same")
-               .join(labels, F.col("c") == F.col("node"), "left").withColumn("root", F.coalesce("root", "c")))
+               .join(labels, F.col("c") == F.col("node"), "left").withColumn("root", F.coalesce("root", "c"))
+               .join(joined, F.col("root") == F.col("old_root"), "left").withColumn("root", F.coalesce("new_root", "root")))
     first = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
     alone = prints.filter("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return (grouped.join(first, "root").select("id", "n", "component_id").unionByName(alone)
