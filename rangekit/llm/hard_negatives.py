@@ -23,7 +23,6 @@ from .text import stored
 
 HALF = 1 << 63
 PRODUCTS = 1 << 21  # scores that a task holds at a time
-FOUND = "number long, anchor_id long, id long, score long, positive boolean"
 
 
 def pack(anchor: int, score: int, row: int) -> bytes:
