@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import constants as K
-from ..functions.ranges import range_size, well_formed
-from .intervals import ORDER_BIN_SHIFT, per_range_aggregate, point_in_range_join
+from ..functions.ranges import overlap_size, range_size, well_formed
+from ..session import cut_lineage
+from .cards import unique_cards
+from .intervals import ORDER_BIN_SHIFT, merge_ranges, per_range_aggregate, point_in_range_join, range_overlap_join
 
 
 def _require_rows(df: DataFrame, what: str) -> None:
@@ -73,3 +75,22 @@ def stock_outside_warehouse(cards: DataFrame, warehouse: DataFrame,
     return (stock.join(covered, "card_id", "left_anti").groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("n_cards"), F.min("serial").alias("min_serial"),
                  F.max("serial").alias("max_serial")))
+
+
+def stock_runs(cards: DataFrame, warehouse: DataFrame, stock_status: int = K.CARD_IN_STOCK) -> DataFrame:
+    """Maximal runs of consecutive serials in stock, and how far the warehouse ranges already cover them.
+
+    A serial is in stock when exactly one card has it, in the stock status.  Returns ``lo``, ``hi``,
+    ``n_covered`` (serials inside any warehouse range) and ``listed`` (a warehouse range has exactly
+    these bounds).  Both sides of the overlap join are disjoint runs, so it gives no more
+    pairs than there are runs.
+    """
+    stock = unique_cards(cards, "status").where(F.col("status") == F.lit(stock_status))
+    # Read three times below, and to find the levels of the overlap join.
+    runs = cut_lineage(merge_ranges(stock, "serial", "serial").select(F.col("run_lo").alias("lo"), F.col("run_hi").alias("hi")))
+    covered = (range_overlap_join(runs, merge_ranges(warehouse), "lo", "hi", "run_lo", "run_hi")
+               .groupBy("lo", "hi").agg(F.sum(overlap_size("lo", "hi", "run_lo", "run_hi")).alias("n_covered")))
+    listed = warehouse.select("lo", "hi").distinct().withColumn("listed", F.lit(True))
+    return (runs.join(covered, ["lo", "hi"], "left").join(listed, ["lo", "hi"], "left")
+            .select("lo", "hi", F.coalesce("n_covered", F.lit(0).cast("long")).alias("n_covered"),
+                    F.coalesce("listed", F.lit(False)).alias("listed")))

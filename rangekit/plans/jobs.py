@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from .. import constants as K
 from ..functions.ranges import well_formed
+from ..functions.values import ts_lit
 from ..operators import activation as act
+from ..operators import audit as au
 from ..operators import cards as cd
 from ..operators import conflicts as cf
 from ..operators import eligibility as el
@@ -24,7 +26,7 @@ from ..operators import reports as rp
 from ..operators import sketches as sk
 from ..operators import warehouse as wh
 from ..operators import workflow as wf
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from ..sources.tables import Tables, append_new_rows, load_refund_tables as _load_refund_tables, table_path
 from ..streaming import jobs as st
 
@@ -314,6 +316,25 @@ def stock_outside_warehouse(spark, base_dir, stock_status: int = K.CARD_IN_STOCK
     return wh.stock_outside_warehouse(t.cards, t.warehouse_ranges, stock_status)
 
 
+def rebuild_warehouse_ranges(spark, base_dir, stock_status: int = K.CARD_IN_STOCK, as_of=AS_OF,
+                             out_dir: str | None = None) -> DataFrame:
+    """Runs of serials in stock, with how far the recorded ranges covered them.
+
+    Writes them as the new warehouse range table, loaded at ``as_of``.
+    """
+    t = _t(spark, base_dir)
+    runs = cut_lineage(wh.stock_runs(t.cards, t.warehouse_ranges, stock_status))
+    return _written(spark, out_dir or scratch_path(spark, "rebuilt-warehouse"), {
+        "warehouse_ranges": runs.select("lo", "hi", ts_lit(as_of).alias("loaded_ts")), "verdicts": runs})
+
+
+def refund_books_audit(spark, base_dir) -> DataFrame:
+    """Requests, activations and cards on which the refund tables contradict each other."""
+    t = _t(spark, base_dir)
+    return au.refund_books_audit(t.requests, t.request_ranges, t.request_history, t.cards, t.card_history,
+                                 t.activations, t.activation_cards)
+
+
 # ---- reports ----------------------------------------------------------------
 
 def request_denominations(spark, base_dir) -> DataFrame:

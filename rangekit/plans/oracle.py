@@ -798,6 +798,35 @@ FROM placed p JOIN activations a ON a.activation_id = p.activation_id AND a.phon
 LEFT JOIN one_card o ON o.serial = p.serial WHERE p.place <= 10"""
 
 
+REBUILD_WAREHOUSE_RANGES_SQL = """
+WITH stock AS (SELECT serial FROM cards GROUP BY serial HAVING count(*) = 1 AND min(status) = 1),
+placed AS (SELECT serial, serial - row_number() OVER (ORDER BY serial) AS run,
+                  EXISTS (SELECT 1 FROM warehouse_ranges w WHERE serial BETWEEN w.lo AND w.hi) AS covered FROM stock),
+runs AS (SELECT min(serial) AS lo, max(serial) AS hi, count(*) FILTER (WHERE covered) AS n_covered FROM placed GROUP BY run)
+SELECT lo, hi, n_covered, EXISTS (SELECT 1 FROM warehouse_ranges w WHERE w.lo = r.lo AND w.hi = r.hi) AS listed FROM runs r"""
+
+REFUND_BOOKS_AUDIT_SQL = f"""
+WITH progress AS ({ACTIVATION_PROGRESS_SQL}),
+last_state AS (SELECT * FROM request_history h
+               WHERE history_id = (SELECT max(history_id) FROM request_history g WHERE g.request_id = h.request_id)),
+serials AS (SELECT request_id, unnest(range(r.lo, r.hi + 1)) AS serial
+            FROM request_ranges r JOIN requests q USING (request_id) WHERE q.status = 300 AND r.lo <= r.hi)
+SELECT 'missing_request' AS rule, request_id AS record_id
+FROM (SELECT request_id FROM request_ranges UNION SELECT request_id FROM request_history UNION SELECT request_id FROM activations)
+WHERE request_id NOT IN (SELECT request_id FROM requests)
+UNION SELECT 'missing_activation', activation_id FROM activation_cards
+WHERE activation_id NOT IN (SELECT activation_id FROM activations)
+UNION SELECT 'request_state', q.request_id FROM requests q LEFT JOIN last_state h ON h.request_id = q.request_id
+WHERE h.request_id IS NULL OR (q.status, q.payment_type, q.bank_id) <> (h.status, h.payment_type, h.bank_id)
+   OR q.bank_account IS DISTINCT FROM h.bank_account OR q.person_account IS DISTINCT FROM h.person_account
+UNION SELECT 'card_state', card_id FROM cards c WHERE card_id IN (SELECT card_id FROM card_history)
+  AND NOT EXISTS (SELECT 1 FROM card_history h WHERE h.card_id = c.card_id AND h.version = c.version AND h.status = c.status)
+UNION SELECT 'not_written_off', request_id FROM serials
+WHERE serial NOT IN (SELECT serial FROM cards GROUP BY serial HAVING count(*) = 1 AND min(status) IN (9, 10))
+UNION SELECT 'not_activated', request_id FROM requests
+WHERE status = 600 AND request_id NOT IN (SELECT request_id FROM progress WHERE complete)"""
+
+
 def _blank_count_sql() -> str:
     from ..sources.schemas import SCHEMAS
     from pyspark.sql.types import StringType
