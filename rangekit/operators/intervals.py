@@ -72,10 +72,16 @@ def _bins_sql(lo: str, hi: str, level: str) -> str:
     return f"sequence(shiftright({_q(lo)}, {shift}), shiftright({_q(hi)}, {shift}))"
 
 
+def _level_spans(ranges: DataFrame, lo: str, hi: str) -> dict[int, tuple[int, int]]:
+    """First and last serial of the well-formed ranges at each level that holds any."""
+    spans = (ranges.where(well_formed(lo, hi)).groupBy(F.expr(_level_sql(lo, hi)).alias("level"))
+             .agg(F.min(col(lo)).alias("first"), F.max(col(hi)).alias("last")))
+    return {r["level"]: (r["first"], r["last"]) for r in spans.collect()}
+
+
 def levels_in_use(ranges: DataFrame, lo: str, hi: str) -> list[int]:
     """Levels that hold at least one of the well-formed ranges."""
-    level = F.expr(_level_sql(lo, hi)).alias("level")
-    return sorted(r.level for r in ranges.where(well_formed(lo, hi)).select(level).distinct().collect())
+    return sorted(_level_spans(ranges, lo, hi))
 
 
 def _keyed_bins_sql(lo: str, hi: str, role: int = 0) -> str:
@@ -109,9 +115,17 @@ def _range_bins(ranges: DataFrame, lo: str, hi: str, outer: bool = False) -> Dat
     return ranges.where(wf).select("*", F.explode(keys).alias("__rk"))
 
 
-def _point_bins(points: DataFrame, point: str, levels: Sequence[int]) -> DataFrame:
-    """Points with one row per level in use, keyed ``__pk``."""
-    return points.where(col(point).isNotNull()).select("*", F.explode(F.expr(_point_keys_sql(point, levels))).alias("__pk"))
+def _point_bins(points: DataFrame, point: str, ranges: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Points with one row per level that the ranges use, keyed ``__pk``.
+
+    Points outside the stretch of all ranges are left out by a filter that reaches the scan, so
+    files laid out by serial are skipped.
+    """
+    spans = _level_spans(ranges, lo, hi)
+    near = col(point).isNotNull()
+    if spans:
+        near = col(point).between(min(first for first, _ in spans.values()), max(last for _, last in spans.values()))
+    return points.where(near).select("*", F.explode(F.expr(_point_keys_sql(point, sorted(spans)))).alias("__pk"))
 
 
 def _same_bin() -> Column:
@@ -126,7 +140,7 @@ def point_in_range_join(points: DataFrame, ranges: DataFrame, point: str = "seri
     Ranges that are not well formed and NULL points match nothing.  A point in
     two ranges gives two rows.  Column names of the two sides must differ.
     """
-    p = _point_bins(points, point, levels_in_use(ranges, lo, hi))
+    p = _point_bins(points, point, ranges, lo, hi)
     cond = _same_bin() & col(point).between(col(lo), col(hi))
     return p.join(_range_bins(ranges, lo, hi), cond, "inner").drop("__pk", "__rk")
 
@@ -146,7 +160,7 @@ def per_range_aggregate(points: DataFrame, ranges: DataFrame, keys: Sequence[str
     keys = list(keys)
     distinct = ranges.groupBy(*keys).agg(F.count(F.lit(1)).alias("__mult"))
     r = _range_bins(distinct, lo, hi, outer=True)
-    p = _point_bins(points, point, levels_in_use(ranges, lo, hi))
+    p = _point_bins(points, point, ranges, lo, hi)
     cond = _same_bin() & col(point).between(col(lo), col(hi))
     stats = r.join(p, cond, "left").groupBy(*keys, "__mult").agg(*aggs)
     out_cols = [c for c in stats.columns if c != "__mult"]

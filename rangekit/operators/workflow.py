@@ -196,7 +196,20 @@ def session_selections(parsed: DataFrame) -> DataFrame:
     reset = (parsed.where(F.col("code") == K.PARSE_NO_TOKEN)
              .withColumn("lo", F.lit(0).cast("long")).withColumn("hi", F.lit(0).cast("long"))
              .withColumn("reset", F.lit(True)))
-    return sel.unionByName(reset).select("session_id", "seq", "pos", "lo", "hi", "reset")
+    keep = [c for c in ("ts",) if c in parsed.columns]
+    return sel.unionByName(reset).select("session_id", "seq", "pos", "lo", "hi", "reset", *keep)
+
+
+def selection_codes(selections: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add ``code``: whether each selection's session may stage it at the selection's ``ts``.
+
+    A session that ``sessions`` lacks is refused, and so is one whose latest logon was before
+    the selection's day.  A reset always passes.
+    """
+    logons = sessions.groupBy("session_id").agg(F.max("logon_ts").alias("__logon"))
+    code = (F.when(F.col("reset"), F.lit(0)).when(F.col("__logon").isNull(), F.lit(K.STAGE_UNKNOWN_SESSION))
+            .when(F.to_date("__logon") < F.to_date("ts"), F.lit(K.STAGE_STALE_LOGON)).otherwise(F.lit(0)))
+    return selections.join(logons, "session_id", "left").withColumn("code", code.cast("int")).drop("__logon")
 
 
 def stage_session_ranges(selections: DataFrame) -> DataFrame:

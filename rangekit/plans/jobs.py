@@ -516,6 +516,14 @@ def stage_session_ranges(spark, base_dir) -> DataFrame:
     return wf.stage_session_ranges(_selections(_t(spark, base_dir)))
 
 
+def stage_selection_codes(spark, base_dir) -> DataFrame:
+    """Whether each range selection's session was still valid on the selection's day."""
+    t = _t(spark, base_dir)
+    selections = wf.session_selections(parsed_submissions(t, keep=("submission_id", "session_id", "seq", "ts")))
+    return wf.selection_codes(selections, wf.session_logons(t.range_submissions)).select(
+        "session_id", "seq", "pos", "lo", "hi", "code")
+
+
 def expire_sessions(spark, base_dir, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
     """Sessions past retention, and the staged ranges still usable.
 

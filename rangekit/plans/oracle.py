@@ -798,6 +798,12 @@ FROM placed p JOIN activations a ON a.activation_id = p.activation_id AND a.phon
 LEFT JOIN one_card o ON o.serial = p.serial WHERE p.place <= 10"""
 
 
+STAGE_SELECTION_CODES_SQL = _with(_PARSE, "logons AS (SELECT session_id, min(ts) AS logon_ts FROM range_submissions GROUP BY 1)") + """
+SELECT p.session_id, p.seq, p.pos, coalesce(p.lo, 0) AS lo, coalesce(p.hi, 0) AS hi,
+       CAST(CASE WHEN p.code = 0 AND CAST(l.logon_ts AS DATE) < CAST(s.ts AS DATE) THEN 81003 ELSE 0 END AS INTEGER) AS code
+FROM parsed p JOIN range_submissions s USING (submission_id) JOIN logons l ON l.session_id = p.session_id
+WHERE p.code IN (0, 20002)"""
+
 REBUILD_WAREHOUSE_RANGES_SQL = """
 WITH stock AS (SELECT serial FROM cards GROUP BY serial HAVING count(*) = 1 AND min(status) = 1),
 placed AS (SELECT serial, serial - row_number() OVER (ORDER BY serial) AS run,
@@ -833,7 +839,7 @@ def _blank_count_sql() -> str:
     parts = []
     for name, schema in SCHEMAS.items():
         strings = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
-        blanks = " + ".join(f"CAST(coalesce(regexp_full_match({c}, '[ \\t\\n\\r\\f]*'), false) AS BIGINT)"
+        blanks = " + ".join(f"CAST(coalesce(regexp_full_match({c}, '[\\s\\v\\x{{85}}\\p{{Z}}]*'), false) AS BIGINT)"
                             for c in strings) or "0"
         parts.append(f"SELECT '{name}' AS table_name, count(*) AS n_rows, "
                      f"CAST(coalesce(sum({blanks}), 0) AS BIGINT) AS n_blank_nulled FROM {name}")

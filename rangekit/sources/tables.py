@@ -13,6 +13,10 @@ from pyspark.sql.types import StringType, StructType
 from .schemas import REFUND_TABLES, SCHEMAS
 
 
+# Order of the typed copies of tables that are searched by serial.
+BY_SERIAL = {"cards": ("serial", "card_id"), "fraud_cards": ("serial",), "activation_cards": ("serial", "activation_id")}
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -59,7 +63,8 @@ def blank_to_null(df: DataFrame) -> tuple[DataFrame, object]:
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, StringType):
-            is_blank = c.isNotNull() & (F.regexp_replace(c, r"^\s+$", "") == F.lit(""))
+            # (?U) takes in no-break and other Unicode spaces.
+            is_blank = c.isNotNull() & (F.regexp_replace(c, r"(?U)^\s+$", "") == F.lit(""))
             blank_flags.append(F.when(is_blank, 1).otherwise(0))
             cols.append(F.when(is_blank, F.lit(None).cast("string")).otherwise(c).alias(field.name))
         else:
@@ -109,13 +114,17 @@ def load_refund_tables(spark: SparkSession, base_dir: str, out_dir: str,
 
     Each table is read with its declared schema (a missing table or column
     fails the load), written to ``out_dir/<name>.parquet``, and reported with
-    its row count and the number of string cells that were blank.
+    its row count and the number of string cells that were blank.  Tables with
+    serials are laid out by them, so that a search for a few ranges skips most files.
     """
     reports = []
     for name in names:
         check_columns(spark, base_dir, name)
         cleaned, _ = blank_to_null(read_table(spark, base_dir, name))
-        write_table(cleaned.drop("__n_blank"), table_path(out_dir, name))
+        typed, order = cleaned.drop("__n_blank"), BY_SERIAL.get(name)
+        if order:
+            typed = typed.repartitionByRange(*order).sortWithinPartitions(*order)
+        write_table(typed, table_path(out_dir, name))
         reports.append(cleaned.agg(F.count(F.lit(1)).alias("n_rows"),
                                    F.coalesce(F.sum("__n_blank"), F.lit(0)).cast("long").alias("n_blank_nulled"))
                        .select(F.lit(name).alias("table_name"), "n_rows", "n_blank_nulled"))

@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 
 from rangekit.operators import reports as rp
 from rangekit.operators import sketches as sk
+from rangekit.operators.intervals import point_in_range_join
 from rangekit.sources.tables import Tables, blank_to_null, load_refund_tables, read_table
 
 from .tables_for_tests import frame
@@ -56,6 +58,27 @@ def test_blank_strings_become_null(spark):
     assert rows == {1: (None, None, 2), 2: (" 12 ", None, 1), 3: (None, "Ж", 0)}
 
 
+def test_no_break_space_is_blank(spark):
+    # Made-up account strings of a no-break, a wide and an ordinary space, and one with a digit.
+    df = frame(spark, "requests", [{"request_id": 1, "bank_account": "\u00a0\u3000 ", "person_account": "\u00a07"}])
+    row = blank_to_null(df)[0].first()
+    assert (row.bank_account, row.person_account) == (None, "\u00a07")
+
+
+def test_range_search_skips_cards_laid_out_by_serial(spark):
+    base, out = tempfile.mkdtemp(prefix="rangekit-raw-"), tempfile.mkdtemp(prefix="rangekit-typed-")
+    rows = [{"card_id": i, "serial": i * 7919 % 1000} for i in range(1000)]
+    frame(spark, "cards", rows).write.parquet(os.path.join(base, "cards.parquet"))
+    load_refund_tables(spark, base, out, names=("cards",))
+    cards = Tables(spark, out).cards
+    files = cards.groupBy(F.input_file_name()).agg(F.min("serial"), F.max("serial"), F.count("serial")).collect()
+    assert all(last - first + 1 == n for _, first, last, n in files)
+    found = point_in_range_join(cards.select("serial"), spark.createDataFrame([(20, 22), (30, 31)], "lo long, hi long"))
+    assert sorted(r.serial for r in found.collect()) == [20, 21, 22, 30, 31]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(serial,20), LessThanOrEqual(serial,31)" in plan
+
+
 def test_missing_column_fails(spark):
     folder = tempfile.mkdtemp(prefix="rangekit-broken-")
     spark.createDataFrame([(1, 2)], "lo long, hi long").write.parquet(os.path.join(folder, "warehouse_ranges.parquet"))
