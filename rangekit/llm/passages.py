@@ -239,6 +239,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
             removed.append(merged)
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, SPANS)], ["kept", "removed"])
 
+    # Otherwise a filter on the result would cut every text a second time, in Python workers of its own.
+    cut = cut.asNondeterministic()
     joined = docs.join(spans, F.col(doc_id).eqNullSafe(spans["doc"]) & (tag == spans["tag"]), "left")
     whole = joined.select(*[docs[c] for c in docs.columns], "__spans")
     return with_struct(whole, cut(utf8(text), F.col("__spans")), ["kept", "removed"]).drop("__spans")
