@@ -80,11 +80,11 @@ def request_origin(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 def card_report_base(request_ranges: DataFrame, history: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per refunded serial with its range, first/last status and request totals."""
-    serials = expand_ranges(request_ranges.select("request_id", "lo", "hi", "face_value"))
     fl = request_first_last(history).select("request_id", "first_status", "first_ts", "first_user_id",
                                             "last_status")
     totals = request_totals(requests, request_ranges)
-    return (serials.join(fl, "request_id").join(totals, "request_id")
+    # Ranges meet their request first: there are far fewer of them than serials.
+    return (expand_ranges(request_ranges.join(fl, "request_id").join(totals, "request_id"))
             .select("request_id", "serial", "lo", "hi", "face_value", "first_status", "first_ts",
                     "first_user_id", "last_status", "n_cards", "amount"))
 

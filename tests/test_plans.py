@@ -39,3 +39,9 @@ def test_card_scan_reads_only_needed_columns(spark, sf_small):
 def test_range_joins_are_equi_joins(spark, sf_small):
     plan = _formatted(spark, jobs.range_overlap_pairs(spark, sf_small))
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_card_report_joins_ranges_before_expanding_them(spark, sf_small):
+    plan = jobs.card_report_base(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    # The tree is printed from the top: no join stands above the serials.
+    assert plan.index("Generate explode") < plan.index("Join")
