@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rangekit.operators import intervals as iv
 from rangekit.plans import jobs
 from rangekit.sources.tables import Tables
 
@@ -41,7 +42,17 @@ def test_range_joins_are_equi_joins(spark, sf_small):
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
 
 
+def _joins(df):
+    """The joins of the plan that Spark starts with, before it knows any real size."""
+    return re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)", df._jdf.queryExecution().executedPlan().toString())
+
+
 def test_card_report_joins_ranges_before_expanding_them(spark, sf_small):
     plan = jobs.card_report_base(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     # The tree is printed from the top: no join stands above the serials.
     assert plan.index("Generate explode") < plan.index("Join")
+
+
+def test_serials_of_ranges_are_not_copied_to_every_task(spark):
+    serials = iv.expand_ranges(spark.createDataFrame([(1, 5_000_000)], "lo long, hi long"))
+    assert _joins(serials.select("serial").join(spark.range(10).withColumnRenamed("id", "serial"), "serial")) == ["SortMergeJoin"]
