@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rangekit.operators import intervals as iv
 from rangekit.plans import jobs
@@ -56,3 +57,34 @@ def test_card_report_joins_ranges_before_expanding_them(spark, sf_small):
 def test_serials_of_ranges_are_not_copied_to_every_task(spark):
     serials = iv.expand_ranges(spark.createDataFrame([(1, 5_000_000)], "lo long, hi long"))
     assert _joins(serials.select("serial").join(spark.range(10).withColumnRenamed("id", "serial"), "serial")) == ["SortMergeJoin"]
+
+
+def _wide_ranges(spark, n):
+    """Few bytes by Spark's estimate, but thirty bins each."""
+    return spark.range(n).select((F.col("id") * 2000).alias("lo"), (F.col("id") * 2000 + 1900).alias("hi"))
+
+
+@pytest.mark.parametrize(("n", "join"), [(100, "BroadcastHashJoin"), (6000, "SortMergeJoin")])
+def test_points_meet_many_ranges_by_a_shuffle(spark, n, join):
+    points = spark.range(0, n * 2000, 500).withColumnRenamed("id", "serial")
+    hits = iv.point_in_range_join(points, _wide_ranges(spark, n))
+    assert _joins(hits) == [join]
+    assert hits.count() == 4 * n
+
+
+@pytest.mark.parametrize(("n", "join"), [(100, "BroadcastHashJoin"), (6000, "SortMergeJoin")])
+def test_many_ranges_meet_by_a_shuffle(spark, n, join):
+    left = _wide_ranges(spark, n)
+    right = left.select((F.col("lo") + 1000).alias("r_lo"), (F.col("hi") + 1000).alias("r_hi"))
+    pairs = iv.range_overlap_join(left, right, "lo", "hi", "r_lo", "r_hi")
+    assert _joins(pairs) == [join]
+    assert pairs.count() == 2 * n - 1
+
+
+@pytest.mark.parametrize(("n", "join"), [(100, "BroadcastHashJoin"), (6000, "SortMergeJoin")])
+def test_overlaps_of_many_ranges_are_counted_by_a_shuffle(spark, n, join):
+    left = _wide_ranges(spark, n)
+    right = left.select((F.col("lo") + 1000).alias("r_lo"), (F.col("hi") + 1000).alias("r_hi"))
+    counts = iv.overlap_summary(left, right, "lo", "hi", "r_lo", "r_hi", met=(F.sum, F.lit(1)))
+    assert _joins(counts) == [join]
+    assert counts.agg(F.sum("met")).first()[0] == 2 * n - 1
