@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rangekit.operators import activation as act
 from rangekit.operators import intervals as iv
 from rangekit.plans import jobs
 from rangekit.sources.tables import Tables
@@ -88,3 +89,11 @@ def test_overlaps_of_many_ranges_are_counted_by_a_shuffle(spark, n, join):
     counts = iv.overlap_summary(left, right, "lo", "hi", "r_lo", "r_hi", met=(F.sum, F.lit(1)))
     assert _joins(counts) == [join]
     assert counts.agg(F.sum("met")).first()[0] == 2 * n - 1
+
+
+def test_activation_planning_looks_cards_up_once(spark, sf_small):
+    t = Tables(spark, sf_small)
+    plan = act.plan_card_activations(t.activations.select("activation_id", "request_id", "phone", "start_ts"), t.requests,
+                                     t.request_ranges, t.cards, t.activations, t.activation_cards, t.request_history, jobs.AS_OF)
+    for table in (plan.verdicts, plan.queue, plan.requests):
+        assert "cards.parquet" not in _formatted(spark, table).replace("activation_cards.parquet", "")
