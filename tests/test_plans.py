@@ -97,3 +97,8 @@ def test_activation_planning_looks_cards_up_once(spark, sf_small):
                                      t.request_ranges, t.cards, t.activations, t.activation_cards, t.request_history, jobs.AS_OF)
     for table in (plan.verdicts, plan.queue, plan.requests):
         assert "cards.parquet" not in _formatted(spark, table).replace("activation_cards.parquet", "")
+
+
+def test_many_parsed_ranges_are_not_copied_to_every_task(spark):
+    parsed = spark.range(1500).select("id", F.explode(F.sequence(F.lit(1), F.lit(100))).alias("lo"))
+    assert _joins(spark.range(10**7).join(iv.kept_ranges(parsed), "id")) == ["SortMergeJoin"]
