@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rangekit.operators import activation as act
 from rangekit.operators import intervals as iv
+from rangekit.operators import workflow as wf
 from rangekit.plans import jobs
 from rangekit.sources.tables import Tables
 
@@ -102,3 +103,9 @@ def test_activation_planning_looks_cards_up_once(spark, sf_small):
 def test_many_parsed_ranges_are_not_copied_to_every_task(spark):
     parsed = spark.range(1500).select("id", F.explode(F.sequence(F.lit(1), F.lit(100))).alias("lo"))
     assert _joins(spark.range(10**7).join(iv.kept_ranges(parsed), "id")) == ["SortMergeJoin"]
+
+
+def test_restored_serials_are_not_held_per_request(spark, sf_small):
+    t = Tables(spark, sf_small)
+    found = wf.restored_serials(t.requests.select("request_id"), t.request_ranges, t.cards, t.card_history)
+    assert "LeftOuter, (request_id" not in found._jdf.queryExecution().optimizedPlan().toString()
