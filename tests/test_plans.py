@@ -109,3 +109,10 @@ def test_restored_serials_are_not_held_per_request(spark, sf_small):
     t = Tables(spark, sf_small)
     found = wf.restored_serials(t.requests.select("request_id"), t.request_ranges, t.cards, t.card_history)
     assert "LeftOuter, (request_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_verdicts_are_not_copied_to_every_task_for_the_audit_log(spark):
+    verdicts = spark.range(3).selectExpr("id AS submission_id", "0 AS pos", "id AS lo", "id AS hi", "0 AS code", "400 AS action")
+    events = wf.audit_events(verdicts, spark.range(3).selectExpr("id AS submission_id", "'s' AS session_id"))
+    assert _joins(events) == ["SortMergeJoin"]
+    assert events.count() == 6
