@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import constants as K
 from ..functions.ranges import well_formed
+from ..session import scratch_path
 from .cards import unique_cards
 from .intervals import point_in_range_join, range_overlap_join
 from .reports import range_money
@@ -235,7 +236,10 @@ def fraud_range_scoring(candidates: DataFrame, cards: DataFrame, fraud: DataFram
     expected number of fraud-listed cards, their mean probability and the
     highest one.  Ranges without known cards get NULL scores.
     """
-    feats = card_fraud_features(cards, fraud, batches)
+    # Fitting and scoring read the features of all cards several times; their joins run once.
+    path = scratch_path(cards.sparkSession, "card-features")
+    card_fraud_features(cards, fraud, batches).write.parquet(path)
+    feats = cards.sparkSession.read.parquet(path)
     model, scored = _fit_and_score(feats, feats, CARD_FEATURES)
     probs = scored.select(F.col("serial").alias("__s"), "p")
     per = (point_in_range_join(probs, candidates.select("lo", "hi").where(well_formed()).distinct(), "__s")

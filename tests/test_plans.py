@@ -116,3 +116,7 @@ def test_verdicts_are_not_copied_to_every_task_for_the_audit_log(spark):
     events = wf.audit_events(verdicts, spark.range(3).selectExpr("id AS submission_id", "'s' AS session_id"))
     assert _joins(events) == ["SortMergeJoin"]
     assert events.count() == 6
+
+
+def test_card_features_are_joined_once(spark, sf_small):
+    assert "fraud_cards.parquet" not in _formatted(spark, jobs.fraud_range_scoring(spark, sf_small))
