@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rangekit.llm.language_model import STRENGTH, draw_tables, perplexity, score_texts
+from rangekit.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, score int"
 
@@ -57,3 +59,15 @@ def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([(1, "a b", 0)], SCHEMA)
     assert score_texts(table, F.lit(False)).first().score == pytest.approx(0.0, abs=5)
     assert score_texts(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_little_is_stored(spark):
+    """What the model keeps on disk before it scores is less than the texts take."""
+    draw = random.Random(5)
+    rows = [(i, " ".join(f"W{draw.randrange(5000)}" for _ in range(300)), 0) for i in range(2000)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    folder = Path(checkpoint_dir(spark).removeprefix("file://"))
+    stored = lambda: sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+    before = stored()
+    score_texts(table, F.col("doc_id") % 5 != 1)
+    assert stored() - before < sum(len(text) for _, text, _ in rows)
